@@ -3,9 +3,32 @@
 from __future__ import annotations
 
 
+# Unicode white space: tab to carriage return, next line, and every space or separator character.
+WS = r"[\t-\r\x{85}\p{Z}]"
+
+
 def stripped(col: str) -> str:
-    """Text without outer white space."""
-    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+    """Text without outer Unicode white space."""
+    return f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+def title_case(col: str) -> str:
+    """Lower-cased text with each letter after a non-letter (or at the start) upper-cased."""
+    low = f"lower({col})"
+    return (
+        f"array_to_string(list_transform(range(1, length({low}) + 1), lambda i: CASE WHEN i = 1 "
+        f"OR NOT regexp_matches(substring({low}, i - 1, 1), '\\p{{L}}') THEN upper(substring({low}, i, 1)) "
+        f"ELSE substring({low}, i, 1) END), '')"
+    )
+
+
+def normalized_sex(col: str) -> str:
+    """Trim, lower, map m/male and f/female, otherwise title case; empty stays empty."""
+    key = f"lower({stripped(col)})"
+    return (
+        f"(CASE WHEN {key} IN ('m', 'male') THEN 'Male' WHEN {key} IN ('f', 'female') THEN 'Female' "
+        f"WHEN {key} = '' THEN '' ELSE {title_case(key)} END)"
+    )
 
 
 def lenient_double(col: str, pattern: str = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$") -> str:
