@@ -401,3 +401,6 @@ SELECT * EXCLUDE (y, m, p, d) FROM (
     ], lambda x: x IS NOT NULL) AS reasons
   FROM t)
 WHERE len(reasons) > 0"""
+
+DISTINCT_ROWS_SQL = """
+SELECT DISTINCT * FROM complaint_records"""

@@ -45,6 +45,7 @@ from recordkit.operators.vintages import (
     revision_counts,
     vintage_diff,
 )
+from recordkit.plans import _sql
 from recordkit.sources import TableStore, read_table, shared_work_dir
 
 TARGETS = ("index_append", "index_trunc", "index_inc")
@@ -336,3 +337,51 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct months and month range of every series in every release."""
     return release_row_counts(read_table(spark, data_dir, "index_vintages"))
+
+
+# Reference SQL (DuckDB) over views index_vintages, index_releases and snapshot_pulls.
+_DATES = _sql.stripped("period")
+_CPI = _sql.lenient_double("value_text", r"^[+-]?\d+(\.\d+)?$")
+
+VINTAGE_AS_OF_SQL = f"""
+SELECT series_code, {_DATES} AS dates, {_CPI} AS cpi, strftime(release_date, '%Y-%m-%d') AS source_vintage
+FROM index_vintages
+WHERE release_date = (SELECT MAX(release_date) FROM index_releases WHERE release_date <= DATE '2025-02-15')"""
+
+KEY_CHECK_SQL = f"""
+WITH n AS (SELECT series_code, release_date, {_DATES} AS dates, {_CPI} AS cpi FROM index_vintages),
+k AS (SELECT series_code, release_date, dates, COUNT(*) AS lines,
+        COUNT(DISTINCT cpi) + MAX(CASE WHEN cpi IS NULL THEN 1 ELSE 0 END) AS vals
+      FROM n GROUP BY ALL)
+SELECT series_code, release_date, SUM(lines)::BIGINT AS line_count,
+  COUNT(*) FILTER (WHERE lines > 1) AS repeated_keys, COUNT(*) FILTER (WHERE vals > 1) AS conflicting_keys,
+  COALESCE(SUM(lines) FILTER (WHERE dates = ''), 0)::BIGINT AS blank_keys,
+  COUNT(*) FILTER (WHERE vals > 1) = 0 AND COALESCE(SUM(lines) FILTER (WHERE dates = ''), 0) = 0 AS passed
+FROM k GROUP BY ALL"""
+
+RELEASE_ROW_COUNTS_SQL = f"""
+SELECT series_code, release_date, COUNT(*) AS line_count,
+  COUNT(DISTINCT NULLIF({_DATES}, '')) AS distinct_months,
+  MIN(NULLIF({_DATES}, '')) AS first_month, MAX(NULLIF({_DATES}, '')) AS last_month
+FROM index_vintages GROUP BY ALL"""
+
+PULLS_RESOLVE_VINTAGE_SQL = """
+WITH p AS (
+  SELECT p.*, (SELECT MAX(release_date) FROM index_releases r WHERE r.release_date <= CAST(p.pull_date AS DATE)) AS rel
+  FROM snapshot_pulls p),
+s AS (SELECT series_code, release_date, COUNT(*) AS n FROM index_vintages GROUP BY ALL)
+SELECT p.pull_id, p.series_code, p.pull_date, strftime(p.rel, '%Y-%m-%d') AS vintage,
+  COALESCE(s.n, 0)::BIGINT AS snapshot_lines
+FROM p LEFT JOIN s ON s.series_code = p.series_code AND s.release_date = p.rel"""
+
+REVISION_COUNTS_SQL = f"""
+WITH l AS (SELECT DISTINCT series_code, release_date, {_DATES} AS dates, {_CPI} AS cpi FROM index_vintages),
+r AS (SELECT series_code, dates, release_date, MIN(cpi) AS rel_cpi FROM l GROUP BY ALL)
+SELECT a.series_code, a.dates, a.releases, a.distinct_values, a.first_release, a.last_release,
+  f.rel_cpi AS first_cpi, z.rel_cpi AS last_cpi
+FROM (SELECT series_code, dates, COUNT(DISTINCT release_date)::INTEGER AS releases,
+        (COUNT(DISTINCT cpi) + MAX(CASE WHEN cpi IS NULL THEN 1 ELSE 0 END))::INTEGER AS distinct_values,
+        MIN(release_date) AS first_release, MAX(release_date) AS last_release
+      FROM l GROUP BY ALL) a
+JOIN r f ON f.series_code = a.series_code AND f.dates = a.dates AND f.release_date = a.first_release
+JOIN r z ON z.series_code = a.series_code AND z.dates = a.dates AND z.release_date = a.last_release"""
