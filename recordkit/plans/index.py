@@ -285,7 +285,10 @@ def replay_pull_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     last = log.agg(F.max(F.struct("run_at", "pull_id")).alias("m")).first()["m"]
     pulls = read_table(spark, data_dir, "snapshot_pulls")
     if last is not None:
-        pulls = pulls.where(F.struct("run_at", "pull_id") > F.struct(F.lit(last["run_at"]), F.lit(last["pull_id"])))
+        last_run = F.lit(last["run_at"]).cast("timestamp_ntz")
+        pulls = pulls.where(
+            (F.col("run_at") > last_run) | ((F.col("run_at") == last_run) & (F.col("pull_id") > F.lit(last["pull_id"])))
+        )
     resolved = resolve_as_of(pulls, F.to_date("pull_date"), source.releases)
     judged = judge_pulls(resolved, source.checks)
     applied = judged.where(F.col("status") == "applied").select("pull_id", "series_code", "run_at", "method", "release_date")
