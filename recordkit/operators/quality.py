@@ -53,3 +53,21 @@ def run_checks(
         dynamic.append(_result(check, F.col("_rec")))
     row = df.agg(*aggs)
     return row.select(F.inline(F.array(*dynamic, *static)))
+
+
+def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of (check_name, violations, passed) for a key: duplicated key values and null keys.
+
+    ``duplicate_keys`` counts key values on more than one row; ``null_keys`` counts rows with a
+    null in any key column. The grouped count is partial-then-final, so a hot key is pre-counted
+    on every task before the shuffle.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(f"`{k}`").isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"))
+    row = per_key.agg(
+        F.count_if((F.col("_n") > 1) & (F.col("_null") == 0)).alias("_dup"),
+        F.coalesce(F.sum(F.when(F.col("_null") == 1, F.col("_n"))), F.lit(0)).alias("_nulls"),
+    )
+    return row.select(F.inline(F.array(_result("duplicate_keys", F.col("_dup")), _result("null_keys", F.col("_nulls")))))

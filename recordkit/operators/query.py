@@ -122,3 +122,14 @@ def paginate(df: DataFrame, order: Sequence[Column | str], offset: object = 0, l
 def lookup_by_id(df: DataFrame, record_id: int, id_col: str = "id") -> DataFrame:
     """The record with the given id as a one-row frame; no match gives an empty frame."""
     return df.where(F.col(id_col) == F.lit(int(record_id)))
+
+
+def head_tail(df: DataFrame, order: Sequence[Column | str], n: int, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows in ``order``, returned in ascending order either way.
+
+    Both are top-k plans: each task keeps at most ``n`` rows.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if not last:
+        return df.orderBy(*cols).limit(n)
+    return df.orderBy(*[c.desc() for c in cols]).limit(n).orderBy(*cols)

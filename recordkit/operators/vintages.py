@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordkit.functions import DECIMAL_NUMBER, lenient_number, strip_ws
+from recordkit.operators.clean import normalize_headers
 
 KEY = ["series_code", "dates"]
 # Largest release catalog that is broadcast to range joins; catalogs hold one row per release.
@@ -24,6 +25,19 @@ def label(c: Column | str) -> Column:
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
 
 
+def normalize_series(df: DataFrame, key: str = "date", value: str = "cpi") -> DataFrame:
+    """A two-column release file (e.g. header ``DATE,CPI``) as ``dates`` (trimmed text) and ``cpi`` (DOUBLE).
+
+    Headers are normalized first (byte-order mark and outer spaces dropped, lower case); all other
+    columns are dropped.
+    """
+    df = normalize_headers(df)
+    return df.select(
+        strip_ws(F.col(key).cast("string")).alias("dates"),
+        lenient_number(F.col(value), DECIMAL_NUMBER).alias("cpi"),
+    )
+
+
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """``series_code, release_date, dates, cpi`` from raw ``period`` and ``value_text`` lines."""
     return lines.select(

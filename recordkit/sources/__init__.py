@@ -1,5 +1,6 @@
 """Inputs and outputs: table reads, file exports and the versioned table store."""
 
+from recordkit.sources.csv import csv_to_table, read_csv
 from recordkit.sources.export import read_csv_export, read_jsonl_export, write_csv, write_jsonl
 from recordkit.sources.store import TableStore, shared_work_dir
 from recordkit.sources.tables import MissingColumnsError, read_table, require_columns
@@ -7,6 +8,8 @@ from recordkit.sources.tables import MissingColumnsError, read_table, require_co
 __all__ = [
     "MissingColumnsError",
     "TableStore",
+    "csv_to_table",
+    "read_csv",
     "read_csv_export",
     "read_jsonl_export",
     "read_table",
