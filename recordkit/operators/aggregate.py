@@ -22,6 +22,20 @@ def ranked_counts(df: DataFrame, column: str, k: int, count_name: str = "row_cou
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), column, count_name)
 
 
+def counts_with_distinct(df: DataFrame, group: Sequence[str], id_col: str, count_name: str = "row_count",
+                         distinct_name: str = "distinct_ids") -> DataFrame:
+    """Per group: all rows and the exact number of distinct non-null ``id_col`` values.
+
+    Two grouped counts instead of ``count(*)`` next to ``count(DISTINCT id)`` (which Spark plans by
+    expanding every row twice): first per (group, id), which collapses repeats map-side and spreads
+    a dominant group over many tasks by id; then per group over the already reduced rows.
+    """
+    per_id = df.groupBy(*group, id_col).agg(F.count(F.lit(1)).alias("_rk_n"))
+    return per_id.groupBy(*group).agg(
+        F.sum("_rk_n").cast("long").alias(count_name), F.count(id_col).alias(distinct_name)
+    )
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` with their 1-based rank.

@@ -94,10 +94,12 @@ def min_max(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_surplus(df: DataFrame, key: str, distinct_name: str = "distinct_ids") -> DataFrame:
     """Exact distinct non-null keys, row count and their difference (null keys count as surplus).
 
-    ``count_distinct`` is planned as a two-stage aggregate (dedupe on the key, then count), so a
-    frequent key never lands whole on one task. On an empty table all three are 0.
+    A grouped count per key (partial, so repeats collapse before the shuffle) followed by a global
+    count of the keys; a frequent key never lands whole on one task. On an empty table all three are 0.
     """
-    return df.agg(F.count_distinct(_q(key)).alias(distinct_name), F.count(F.lit(1)).alias("row_count")).select(
+    per_key = df.groupBy(_q(key).alias("_rk_key")).agg(F.count(F.lit(1)).alias("_rk_n"))
+    totals = per_key.agg(F.count("_rk_key").alias(distinct_name), F.coalesce(F.sum("_rk_n"), F.lit(0)).alias("row_count"))
+    return totals.select(
         F.col(distinct_name).cast("long"),
         F.col("row_count").cast("long"),
         (F.col("row_count") - F.col(distinct_name)).cast("long").alias("surplus"),

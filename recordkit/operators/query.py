@@ -70,11 +70,13 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: s
 
     The frame is range-sorted across partitions; each row gets its index within its sorted
     partition (``monotonically_increasing_id`` keeps it in the low 33 bits), and a per-partition row
-    count (one row per partition) turns those into global positions. Positions are rerun-stable
-    when the order keys are unique.
+    count (one row per partition) turns those into global positions. The sorted, numbered rows are
+    checkpointed to the session's checkpoint folder once, so the count and the numbering read the
+    same rows (ties included) and the sort is not repeated. Positions are rerun-stable when the
+    order keys are unique.
     """
     cols = list(df.columns)
-    sorted_df = df.orderBy(*order).withColumn("_rk_mid", F.monotonically_increasing_id())
+    sorted_df = df.orderBy(*order).withColumn("_rk_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     sorted_df = sorted_df.withColumns(
         {"_rk_part": F.shiftright("_rk_mid", 33), "_rk_idx": F.col("_rk_mid").bitwiseAND(F.lit((1 << 33) - 1))}
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_timestamp, strip_ws
-from recordkit.operators.aggregate import ranked_counts
+from recordkit.operators.aggregate import counts_with_distinct, ranked_counts
 from recordkit.operators.clean import COMPLAINT_REQUIRED, clean_complaints
 from recordkit.operators.model import majority_label_model
 from recordkit.operators.profile import distinct_surplus, min_max, missing_share, profile_columns, profile_shape
@@ -158,9 +158,7 @@ def precinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _raw(spark, data_dir).select(
         lenient_number(F.col("complaint_precinct_code"), SCIENTIFIC_NUMBER).alias("precinct"), "full_complaint_id"
     )
-    return df.groupBy("precinct").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct("full_complaint_id").alias("distinct_ids")
-    )
+    return counts_with_distinct(df, ["precinct"], "full_complaint_id")
 
 
 def invalid_reasons(df: DataFrame) -> F.Column:
@@ -247,11 +245,8 @@ def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_ids_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and exact distinct complaint ids per coerced year (null year its own group)."""
-    return (
-        _raw(spark, data_dir)
-        .groupBy(_year().alias("complaint_year"))
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("full_complaint_id").alias("distinct_ids"))
-    )
+    df = _raw(spark, data_dir).select(_year().alias("complaint_year"), "full_complaint_id")
+    return counts_with_distinct(df, ["complaint_year"], "full_complaint_id")
 
 
 def approx_distinct_ids_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,11 +270,10 @@ def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counts_by_county_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct complaint ids per normalized county (trimmed, upper case) and coerced year."""
-    return (
-        _raw(spark, data_dir)
-        .groupBy(F.upper(strip_ws(F.col("county"))).alias("county"), _year().alias("complaint_year"))
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("full_complaint_id").alias("distinct_ids"))
+    df = _raw(spark, data_dir).select(
+        F.upper(strip_ws(F.col("county"))).alias("county"), _year().alias("complaint_year"), "full_complaint_id"
     )
+    return counts_with_distinct(df, ["county", "complaint_year"], "full_complaint_id")
 
 
 def bias_motive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +285,29 @@ def bias_motive_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_rows_by_year(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """How late complaint rows land, per coerced year.
+
+    For each year group (null year included): row_count; undated_rows, rows whose create date does
+    not parse; late_rows, rows extracted more than ``late_after_days`` days after their create
+    date; max_lag_days, the largest whole-day gap between create date and extraction. Feeds the
+    choice of a streaming watermark: rows later than the watermark would be dropped by a windowed
+    count, which is why the streaming yearly counts keep no watermark.
+    """
+    created = lenient_timestamp(F.col("record_create_date"))
+    lag = F.datediff(F.to_date("extracted_at"), F.to_date(created))
+    return (
+        _raw(spark, data_dir)
+        .groupBy(_year().alias("complaint_year"))
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(created.isNull()).alias("undated_rows"),
+            F.count_if(lag > late_after_days).alias("late_rows"),
+            F.max(lag).cast("long").alias("max_lag_days"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over a view named complaint_records.
 _YEAR = _sql.lenient_double("complaint_year_number")
 _MONTH = _sql.lenient_double("month_number")
@@ -404,3 +421,9 @@ WHERE len(reasons) > 0"""
 
 DISTINCT_ROWS_SQL = """
 SELECT DISTINCT * FROM complaint_records"""
+
+LATE_ROWS_BY_YEAR_SQL = f"""
+SELECT {_YEAR} AS complaint_year, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE {_CREATED} IS NULL) AS undated_rows,
+  COUNT(*) FILTER (WHERE date_diff('day', CAST({_CREATED} AS DATE), CAST(extracted_at AS DATE)) > 30) AS late_rows,
+  MAX(date_diff('day', CAST({_CREATED} AS DATE), CAST(extracted_at AS DATE)))::BIGINT AS max_lag_days
+FROM complaint_records GROUP BY 1"""
