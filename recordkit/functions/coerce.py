@@ -43,13 +43,42 @@ def lenient_number(c: Column | str, pattern: str = SCIENTIFIC_NUMBER, to: str =
     return F.when(text.rlike(pattern), text.try_cast(to)).otherwise(F.lit(None).cast(to))
 
 
+# Shapes of the default timestamp formats. The shapes exclude one another, so routing a value by
+# its shape and building the timestamp from its parts equals trying the formats in order, without
+# paying for a failed parse per format. Hour, minute and second ranges are checked by the pattern;
+# impossible calendar dates ('02/30/2020') make the constructor return null.
+_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+
+
+def _default_formats(text: Column) -> Column:
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    us = F.split(text, "/")
+    zero = F.lit(0)
+    return (
+        F.when(text.rlike(_ISO_DATETIME),
+               F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
+        .when(text.rlike(_ISO_DATE), F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), zero, zero, zero))
+        .when(text.rlike(_US_DATE),
+              F.try_make_timestamp_ntz(us[2].cast("int"), us[0].cast("int"), us[1].cast("int"), zero, zero, zero))
+        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    )
+
+
 def lenient_timestamp(c: Column | str, formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS) -> Column:
     """Parse trimmed text with the first format that reads it fully, as a timestamp without zone.
 
-    Impossible dates ('02/30/2020') and other text give null. ``try_to_timestamp`` only tests the
-    format; the value itself comes from ``to_timestamp_ntz``, so no session time zone is involved.
+    Impossible dates ('02/30/2020') and other text give null. The default formats are recognised by
+    shape and built from their parts; other format lists are tried in order, where
+    ``try_to_timestamp`` only tests the format and ``to_timestamp_ntz`` gives the value, so no
+    session time zone is involved either way.
     """
     text = strip_ws(_col(c).cast("string"))
+    if tuple(formats) == DEFAULT_TIMESTAMP_FORMATS:
+        return _default_formats(text)
     parsed = F.lit(None).cast("timestamp_ntz")
     for fmt in reversed(list(formats)):
         parsed = F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt))).otherwise(parsed)

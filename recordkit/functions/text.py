@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: spaces, tabs, line breaks, non-breaking and other spaces.
-# Spark's trim() only removes the ASCII space, so a Unicode-aware pattern is used instead.
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad through hair space
+# (U+2000-U+200A), line separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space. Spark's trim() only removes the ASCII space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Boundary between a non-letter and the letter after it; title case capitalizes each such letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -17,8 +23,12 @@ SEX_SYNONYMS = {"m": "Male", "male": "Male", "f": "Female", "female": "Female"}
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind; null stays null, inner text is kept."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _OUTER_WS, "")
+    """Remove leading and trailing white space of any kind; null stays null, inner text is kept.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends, much cheaper than a
+    Unicode-aware regular expression on every value.
+    """
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:

@@ -174,7 +174,8 @@ def invalid_reasons(df: DataFrame) -> F.Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       store: TableStore | None = None) -> DataFrame:
     """Store valid rows cleaned in ``complaints_clean`` and invalid rows with reasons in
     ``complaints_quarantine``; return the quarantine table.
 
@@ -191,9 +192,13 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None
         }
     )
     tagged = tagged.withColumn("reasons", invalid_reasons(tagged))
-    store = _store(spark, work_dir)
-    valid = tagged.where(F.size("reasons") == 0).select(*cols)
-    store.replace("complaints_clean", clean_complaints(valid))
+    store = store or _store(spark, work_dir)
+    coerced = {"complaint_year_number": "_c_year", "month_number": "_c_month",
+               "complaint_precinct_code": "_c_precinct", "record_create_date": "_c_created"}
+    valid = tagged.where(F.size("reasons") == 0).select(
+        *[F.col(coerced[c]).alias(c) if c in coerced else F.col(c) for c in cols]
+    )
+    store.replace("complaints_clean", valid)
     invalid = tagged.where(F.size("reasons") > 0).select(*cols, "reasons")
     return store.replace("complaints_quarantine", invalid)
 
