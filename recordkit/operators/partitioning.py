@@ -1,0 +1,20 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy per-row work.
+
+    A scan yields one task per file split or Parquet row group, so a small or badly split input can
+    leave most cores idle while every row is parsed. When the scan has fewer partitions than
+    ``min_partitions`` (default: the session's default parallelism) the rows are redistributed
+    round-robin; on large inputs, whose splits already outnumber the cores, this is a no-op and adds
+    no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -15,6 +15,7 @@ from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_times
 from recordkit.operators.aggregate import counts_with_distinct, ranked_counts
 from recordkit.operators.clean import COMPLAINT_REQUIRED, clean_complaints
 from recordkit.operators.model import majority_label_model
+from recordkit.operators.partitioning import spread_for_cpu
 from recordkit.operators.profile import distinct_surplus, min_max, missing_share, profile_columns, profile_shape
 from recordkit.operators.quality import run_checks
 from recordkit.operators.query import top_rows
@@ -30,6 +31,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
+def _raw_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table spread over all cores, for jobs that coerce every column of every row."""
+    return spread_for_cpu(_raw(spark, data_dir))
+
+
 def _year() -> F.Column:
     return lenient_number(F.col("complaint_year_number"), SCIENTIFIC_NUMBER)
 
@@ -50,7 +56,7 @@ def ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint row with typed year, month, precinct and create date; bad values become null."""
-    return clean_complaints(_raw(spark, data_dir))
+    return clean_complaints(_raw_spread(spark, data_dir))
 
 
 def check_listing_args(year: object, limit: object) -> tuple[int | None, int]:
@@ -179,28 +185,31 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None
     """Store valid rows cleaned in ``complaints_clean`` and invalid rows with reasons in
     ``complaints_quarantine``; return the quarantine table.
 
-    Both outputs come from one tagged frame, so valid plus invalid equals the input.
+    Every row is coerced and judged once, in one projection, and written to a triage table
+    partitioned by validity. Both outputs are projections of one partition each, so valid plus
+    invalid equals the input and no row is parsed twice (a filter on the reasons would re-evaluate
+    the coercions inside the filter).
     """
-    raw = _raw(spark, data_dir)
+    raw = _raw_spread(spark, data_dir)
     cols = raw.columns
-    tagged = raw.withColumns(
-        {
-            "_c_year": _year(),
-            "_c_month": lenient_number(F.col("month_number"), SCIENTIFIC_NUMBER),
-            "_c_precinct": lenient_number(F.col("complaint_precinct_code"), SCIENTIFIC_NUMBER),
-            "_c_created": lenient_timestamp(F.col("record_create_date")),
-        }
-    )
+    coerced = {
+        "complaint_year_number": _year(),
+        "month_number": lenient_number(F.col("month_number"), SCIENTIFIC_NUMBER),
+        "complaint_precinct_code": lenient_number(F.col("complaint_precinct_code"), SCIENTIFIC_NUMBER),
+        "record_create_date": lenient_timestamp(F.col("record_create_date")),
+    }
+    short = {"complaint_year_number": "_c_year", "month_number": "_c_month",
+             "complaint_precinct_code": "_c_precinct", "record_create_date": "_c_created"}
+    tagged = raw.select(*cols, *[expr.alias(short[c]) for c, expr in coerced.items()])
     tagged = tagged.withColumn("reasons", invalid_reasons(tagged))
     store = store or _store(spark, work_dir)
-    coerced = {"complaint_year_number": "_c_year", "month_number": "_c_month",
-               "complaint_precinct_code": "_c_precinct", "record_create_date": "_c_created"}
-    valid = tagged.where(F.size("reasons") == 0).select(
-        *[F.col(coerced[c]).alias(c) if c in coerced else F.col(c) for c in cols]
+    status = F.when(F.size("reasons") == 0, "valid").otherwise("invalid")
+    triage = store.replace("complaints_triage", tagged.withColumn("status", status), partition_by=["status"])
+    valid = triage.where(F.col("status") == "valid").select(
+        *[F.col(short[c]).alias(c) if c in short else F.col(c) for c in cols]
     )
     store.replace("complaints_clean", valid)
-    invalid = tagged.where(F.size("reasons") > 0).select(*cols, "reasons")
-    return store.replace("complaints_quarantine", invalid)
+    return store.replace("complaints_quarantine", triage.where(F.col("status") == "invalid").select(*cols, "reasons"))
 
 
 def approx_top_pd_codes(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
@@ -233,7 +242,7 @@ def id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the cleaned table as JSON lines (null members kept) and read it back typed."""
-    cleaned = clean_complaints(_raw(spark, data_dir))
+    cleaned = clean_complaints(_raw_spread(spark, data_dir))
     path = write_jsonl(cleaned, f"{work_dir or shared_work_dir(spark, 'complaints-export')}/jsonl")
     return read_jsonl_export(spark, path, cleaned.schema)
 

@@ -115,9 +115,13 @@ class IndexLoader:
         release_date, vintage = self.source.resolve(pull_date)
         for t in targets:
             self.store.create_if_absent(t, TARGET_DDL)
-        staged = self._stage_snapshot(release_date, vintage, loaded_at)
-        for t in targets:
-            self.store.replace(t, staged)
+        if len(targets) == 1:
+            snap = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at).select(*COLUMNS)
+            self.store.replace(targets[0], snap)
+        else:
+            staged = self._stage_snapshot(release_date, vintage, loaded_at)
+            for t in targets:
+                self.store.replace(t, staged)
         return LoadReport(",".join(targets), "init", vintage, self.source.failing(release_date))
 
     def load(self, table: str, method: str, pull_date: object, loaded_at: datetime | None = None,
@@ -145,9 +149,11 @@ def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLo
     return IndexLoader(IndexSource(spark, data_dir), TableStore(spark, work_dir or shared_work_dir(spark, "index")))
 
 
-def _initialized(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
+def _initialized(spark: SparkSession, data_dir: str, work_dir: str | None,
+                 targets: tuple[str, ...] = TARGETS) -> IndexLoader:
+    """A loader whose ``targets`` are reset to the release current at the default pull date."""
     loader = _loader(spark, data_dir, work_dir)
-    loader.initialize()
+    loader.initialize(targets=targets)
     return loader
 
 
@@ -175,7 +181,7 @@ def initialize(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def _load_one(spark: SparkSession, data_dir: str, work_dir: str | None, table: str, method: str,
               only_changed: bool = False) -> DataFrame:
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, UPDATE_PULL, UPDATE_LOAD_TIME, only_changed=only_changed)
     return loader.store.read(table)
 
@@ -205,7 +211,7 @@ def load_by_method(spark: SparkSession, data_dir: str, method: str = "inc", pull
     """One pull end to end by a named method ('append', 'trunc' or 'inc') after initialization."""
     check_method(method)
     table = {"append": "index_append", "trunc": "index_trunc", "inc": "index_inc"}[method]
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, pull_date, loaded_at)
     return loader.store.read(table)
 
@@ -246,7 +252,7 @@ def vintage_diff_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_ordered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The initialized ``index_trunc`` table whole, with its position by series then month."""
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _initialized(spark, data_dir, work_dir, ("index_trunc",))
     return with_positions(loader.store.read("index_trunc"), ["series_code", "dates"])
 
 
@@ -317,7 +323,7 @@ def release_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_keys_candidates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows of the 2025-02-01 release (passing series) whose month is not yet in the initialized table."""
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _initialized(spark, data_dir, work_dir, ("index_append",))
     release_date, _ = loader.source.resolve(UPDATE_PULL)
     return new_keys(loader.store.read("index_append"), loader.source.snapshot(release_date)).select(
         "series_code", "dates", "cpi"
@@ -326,7 +332,7 @@ def new_keys_candidates(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def append_stale_values(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Months whose append-loaded value differs from the latest release's (append missed revisions)."""
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _initialized(spark, data_dir, work_dir, ("index_append",))
     report = loader.load("index_append", "append", UPDATE_PULL, UPDATE_LOAD_TIME)
     release_date, _ = loader.source.resolve(UPDATE_PULL)
     return stale_values(loader.store.read(report.table), loader.source.snapshot(release_date))
