@@ -23,17 +23,18 @@ def latest_per_key(snapshots: DataFrame) -> DataFrame:
 
 def upsert_releases(spark: SparkSession, landing_dir: str, schema: T.StructType, releases: DataFrame,
                     store: TableStore, checkpoint_dir: str, table: str = "index_stream",
-                    available_now: bool = True) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Upsert each arriving release into ``table``: passing series' keys take the release value,
     ``source_vintage`` the release label and ``loaded_at`` its publication time.
 
-    One landing file holds one whole release and each trigger takes one file, so a release is
-    applied only once it is complete; the checkpoint records the files already applied, so a
-    restart skips them. Each batch writes a new table version and then switches to it.
+    One landing file holds one whole release, so every micro-batch holds whole releases; when a
+    batch holds several, each key takes its value from the latest of them, as if they were applied
+    in release order. The checkpoint records the files already applied, so a restart skips them.
+    Each batch writes a new table version and then switches to it.
     """
     store.create_if_absent(table, TARGET_DDL)
     published = releases.select("release_date", "published_at")
-    stream = read_landing(spark, landing_dir, schema, 1)
+    stream = read_landing(spark, landing_dir, schema, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         norm = normalize_lines(batch)
