@@ -111,7 +111,7 @@ def year_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema, range and reconciliation checks on the cleaned table, one aggregate pass."""
-    df = clean_complaints(_raw(spark, data_dir))
+    df = clean_complaints(_raw_spread(spark, data_dir))
     return run_checks(
         df,
         required_columns=["bias_motive_description", "complaint_year_number"],
@@ -134,7 +134,7 @@ def profile_shape_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and non-null count of every column, raw and cleaned."""
-    raw = _raw(spark, data_dir)
+    raw = _raw_spread(spark, data_dir)
     return profile_columns(raw, "raw").unionByName(profile_columns(clean_complaints(raw), "clean"))
 
 
@@ -311,7 +311,7 @@ def late_rows_by_year(spark: SparkSession, data_dir: str, late_after_days: int =
     created = lenient_timestamp(F.col("record_create_date"))
     lag = F.datediff(F.to_date("extracted_at"), F.to_date(created))
     return (
-        _raw(spark, data_dir)
+        _raw_spread(spark, data_dir)
         .groupBy(_year().alias("complaint_year"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),

@@ -11,7 +11,7 @@ happens after the new version is completely written.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,7 +132,7 @@ class IndexLoader:
         new version only after it is fully written, so a failed load leaves it intact.
         """
         check_method(method)
-        loaded_at = loaded_at or datetime.utcnow()
+        loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
         release_date, vintage = self.source.resolve(pull_date)
         incoming = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at)
         failing = self.source.failing(release_date)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV writer options: quote with '"', double inner quotes, keep values untrimmed, and write both
@@ -61,7 +60,3 @@ def read_jsonl_export(spark: SparkSession, path: str, schema: T.StructType | Non
         .json(path)
     )
 
-
-def json_line(df: DataFrame) -> F.Column:
-    """The JSON object text of each row, null members kept (same encoding as :func:`write_jsonl`)."""
-    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})

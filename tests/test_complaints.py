@@ -57,3 +57,26 @@ def test_listing_arguments(spark, odd):
         complaints.listing(spark, odd, limit=-1)
     rows = complaints.listing(spark, odd, year=2022, county="ASHFORD", limit=7).collect()
     assert [r.position for r in rows] == list(range(len(rows))) and len(rows) <= 7
+
+
+def test_profiles_against_python(spark, odd):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{odd}/complaint_records.parquet").to_pylist()
+    names = list(rows[0])
+    n = len(rows)
+    nulls = {c: sum(1 for r in rows if r[c] is None) for c in names}
+    shares = sorted(((nulls[c] / n, c) for c in names), key=lambda x: (-x[0], x[1]))
+    got = [(r.rank, r.column_name) for r in complaints.missing_share_raw(spark, odd).orderBy("rank").collect()]
+    assert got == [(i + 1, c) for i, (_, c) in enumerate(shares)]
+    pct = {r.column_name: r.missing_pct for r in complaints.missing_share_raw(spark, odd).collect()}
+    assert all(abs(pct[c] - round(nulls[c] / n * 100, 2)) < 1e-9 for c in names)
+
+    prof = {(r.stage, r.column_name): (r.position, r.data_type, r.non_null)
+            for r in complaints.profile_columns_stages(spark, odd).collect()}
+    for i, c in enumerate(names):
+        assert prof[("raw", c)][:2] == (i, "string" if c != "extracted_at" else "timestamp_ntz")
+        assert prof[("raw", c)][2] == n - nulls[c]
+        assert prof[("clean", c)][2] <= prof[("raw", c)][2]
+    assert prof[("clean", "month_number")][1] == "double"
+    assert prof[("clean", "record_create_date")][1] == "timestamp_ntz"
