@@ -80,7 +80,8 @@ def query_records(spark: SparkSession, data_dir: str, filters: Mapping[str, obje
     table, root = _stored(spark, data_dir, work_dir)
     page = paginate(filter_equal_text(table, filters), [F.col("id")], offset, limit)
     page = page.select("id", "position", *[c for c in table.columns if c != "id"])
-    render_page(page, fmt, f"{root}/page-{(fmt or 'json').lower()}")
+    kind = "csv" if (fmt or "").lower() == "csv" else "json"
+    render_page(page, kind, f"{root}/page-{kind}")
     return page
 
 
