@@ -10,7 +10,6 @@ from recordkit.sources import TableStore, read_table
 from recordkit.streaming import complaints as complaint_stream
 from recordkit.streaming import index as index_stream
 from recordkit.streaming import users as user_stream
-from recordkit.streaming._common import read_batches
 
 
 def _land(df, order_col, landing, parts, which):
@@ -57,8 +56,8 @@ def test_user_stream_matches_batch(spark, sf001, tmp_path):
     user_stream.insert_stream(spark, landing, subs.schema, out, str(tmp_path / "ck"))
     _land(subs, "received_at", landing, 3, [1, 2])
     user_stream.insert_stream(spark, landing, subs.schema, out, str(tmp_path / "ck"))
-    assert _multiset(read_batches(spark, f"{out}/outcomes")) == _multiset(users.judge_submissions(subs))
-    assert read_batches(spark, f"{out}/users").count() == subs.count() - read_batches(spark, f"{out}/quarantine").count()
+    assert _multiset(spark.read.parquet(f"{out}/outcomes")) == _multiset(users.judge_submissions(subs))
+    assert spark.read.parquet(f"{out}/users").count() == subs.count() - spark.read.parquet(f"{out}/quarantine").count()
 
 
 def test_release_stream_matches_batch(spark, odd, tmp_path):
