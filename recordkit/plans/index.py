@@ -97,12 +97,32 @@ class LoadReport:
     failing_series: DataFrame
 
 
+FAILURES_TABLE = "index_load_failures"
+FAILURES_DDL = "table_name STRING, method STRING, vintage STRING, series_code STRING"
+
+
 class IndexLoader:
-    """Loads index releases into keyed target tables of a :class:`TableStore`."""
+    """Loads index releases into keyed target tables of a :class:`TableStore`.
+
+    Series whose snapshot fails the key check are skipped by every load and recorded in the
+    ``index_load_failures`` table with the target, method and release they were skipped for.
+    """
 
     def __init__(self, source: IndexSource, store: TableStore):
         self.source = source
         self.store = store
+        store.create_if_absent(FAILURES_TABLE, FAILURES_DDL)
+
+    def _report(self, tables: tuple[str, ...], method: str, vintage: str, failing: DataFrame) -> None:
+        rows = [
+            failing.select(F.lit(t).alias("table_name"), F.lit(method).alias("method"), F.lit(vintage).alias("vintage"),
+                           "series_code")
+            for t in tables
+        ]
+        out = rows[0]
+        for r in rows[1:]:
+            out = out.unionByName(r)
+        self.store.append(FAILURES_TABLE, out)
 
     def _stage_snapshot(self, release_date: object, vintage: str, loaded_at: datetime) -> DataFrame:
         """Write the stamped snapshot once so every target loads the same rows without recomputing."""
@@ -122,7 +142,9 @@ class IndexLoader:
             staged = self._stage_snapshot(release_date, vintage, loaded_at)
             for t in targets:
                 self.store.replace(t, staged)
-        return LoadReport(",".join(targets), "init", vintage, self.source.failing(release_date))
+        failing = self.source.failing(release_date)
+        self._report(targets, "init", vintage, failing)
+        return LoadReport(",".join(targets), "init", vintage, failing)
 
     def load(self, table: str, method: str, pull_date: object, loaded_at: datetime | None = None,
              only_changed: bool = False) -> LoadReport:
@@ -142,6 +164,7 @@ class IndexLoader:
         else:
             nxt = LOADERS[method](current, incoming, failing)
         self.store.replace(table, nxt.select(*COLUMNS))
+        self._report((table,), method, vintage, failing)
         return LoadReport(table, method, vintage, failing)
 
 
