@@ -9,6 +9,7 @@ from recordkit.functions.coerce import (
     lenient_number,
     lenient_timestamp,
     matches,
+    timestamp_ntz_literal,
 )
 from recordkit.functions.text import normalize_sex, strip_ws, title_case
 
@@ -23,5 +24,6 @@ __all__ = [
     "matches",
     "normalize_sex",
     "strip_ws",
+    "timestamp_ntz_literal",
     "title_case",
 ]

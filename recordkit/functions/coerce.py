@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def timestamp_ntz_literal(value: datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly the wall-clock time of ``value``.
+
+    ``lit(datetime)`` would pass through the Python process's local zone and then the session
+    zone; casting the ISO text is zone-free.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def matches(c: Column | str, pattern: str) -> Column:
     """True when the trimmed text matches the pattern; null for null input."""
     return strip_ws(_col(c).cast("string")).rlike(pattern)

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_timestamp, normalize_sex, strip_ws
+from recordkit.functions import (
+    SCIENTIFIC_NUMBER,
+    lenient_number,
+    lenient_timestamp,
+    normalize_sex,
+    strip_ws,
+    timestamp_ntz_literal,
+)
 
 # Columns of the complaint export, in table order; the first fourteen are required on ingest.
 COMPLAINT_REQUIRED = [
@@ -120,6 +127,6 @@ def stamp_lineage(df: DataFrame, source_vintage: str, loaded_at: datetime) -> Da
     return df.withColumns(
         {
             "source_vintage": F.lit(source_vintage).cast("string"),
-            "loaded_at": F.lit(loaded_at).cast("timestamp_ntz"),
+            "loaded_at": timestamp_ntz_literal(loaded_at),
         }
     )

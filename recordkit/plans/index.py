@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordkit.functions import timestamp_ntz_literal
 from recordkit.operators.aggregate import top_per_group
 from recordkit.operators.clean import stamp_lineage
 from recordkit.operators.loads import (
@@ -314,7 +315,7 @@ def replay_pull_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     last = log.agg(F.max(F.struct("run_at", "pull_id")).alias("m")).first()["m"]
     pulls = read_table(spark, data_dir, "snapshot_pulls")
     if last is not None:
-        last_run = F.lit(last["run_at"]).cast("timestamp_ntz")
+        last_run = timestamp_ntz_literal(last["run_at"])
         pulls = pulls.where(
             (F.col("run_at") > last_run) | ((F.col("run_at") == last_run) & (F.col("pull_id") > F.lit(last["pull_id"])))
         )

@@ -115,3 +115,15 @@ def test_profiles_on_empty_table(spark):
     empty = spark.createDataFrame([], "id string, v string")
     assert [tuple(r) for r in distinct_surplus(empty, "id").collect()] == [(0, 0, 0)]
     assert [r.missing_pct for r in missing_share(empty).collect()] == [None, None]
+
+
+def test_lineage_time_is_wall_clock_in_any_session_zone(spark):
+    from recordkit.operators.clean import stamp_lineage
+
+    at = dt.datetime(2025, 3, 9, 2, 30, 0, 123456)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = stamp_lineage(spark.range(1), "2025-02-01", at).first()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert (row.source_vintage, row.loaded_at) == ("2025-02-01", at)
