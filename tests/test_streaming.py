@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recordkit.plans import complaints, index, users
@@ -13,10 +12,15 @@ from recordkit.streaming import users as user_stream
 
 
 def _land(df, order_col, landing, parts, which):
-    """Write the given parts of ``df`` (split by ``order_col`` rank buckets) as one file each."""
-    keyed = df.withColumn("_b", F.ntile(parts).over(Window.orderBy(order_col)))
+    """Write the given parts of ``df`` (split at quantiles of ``order_col``) as a few files each."""
+    keyed = df.withColumn("_k", F.unix_micros(F.col(order_col).cast("timestamp")))
+    cuts = keyed.approxQuantile("_k", [i / parts for i in range(1, parts)], 0.01)
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + F.when(F.col("_k") > F.lit(c), 1).otherwise(0)
+    keyed = keyed.withColumn("_b", bucket)
     for i in which:
-        keyed.where(F.col("_b") == i + 1).drop("_b").coalesce(1).write.parquet(f"{landing}/chunk-{i:04d}")
+        keyed.where(F.col("_b") == i).drop("_k", "_b").repartition(3).write.parquet(f"{landing}/chunk-{i:04d}")
 
 
 def _multiset(df):
