@@ -105,25 +105,33 @@ FAILURES_DDL = "table_name STRING, method STRING, vintage STRING, series_code ST
 class IndexLoader:
     """Loads index releases into keyed target tables of a :class:`TableStore`.
 
-    Series whose snapshot fails the key check are skipped by every load and recorded in the
-    ``index_load_failures`` table with the target, method and release they were skipped for.
+    Series whose snapshot fails the key check are skipped by every load; :meth:`flush_reports`
+    records them in the ``index_load_failures`` table with the target, method and release they were
+    skipped for, in one append for all loads of a job.
     """
 
     def __init__(self, source: IndexSource, store: TableStore):
         self.source = source
         self.store = store
-        store.create_if_absent(FAILURES_TABLE, FAILURES_DDL)
+        self._pending: list[DataFrame] = []
 
     def _report(self, tables: tuple[str, ...], method: str, vintage: str, failing: DataFrame) -> None:
-        rows = [
-            failing.select(F.lit(t).alias("table_name"), F.lit(method).alias("method"), F.lit(vintage).alias("vintage"),
-                           "series_code")
-            for t in tables
-        ]
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        self.store.append(FAILURES_TABLE, out)
+        for t in tables:
+            self._pending.append(
+                failing.select(F.lit(t).alias("table_name"), F.lit(method).alias("method"),
+                               F.lit(vintage).alias("vintage"), "series_code")
+            )
+
+    def flush_reports(self) -> DataFrame:
+        """Append the skipped series of all loads so far to ``index_load_failures`` in one write."""
+        self.store.create_if_absent(FAILURES_TABLE, FAILURES_DDL)
+        if self._pending:
+            out = self._pending[0]
+            for r in self._pending[1:]:
+                out = out.unionByName(r)
+            self.store.append(FAILURES_TABLE, out)
+            self._pending = []
+        return self.store.read(FAILURES_TABLE)
 
     def _stage_snapshot(self, release_date: object, vintage: str, loaded_at: datetime) -> DataFrame:
         """Write the stamped snapshot once so every target loads the same rows without recomputing."""
@@ -196,6 +204,7 @@ def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def initialize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create and reset the three targets to the release current at 2024-01-15; all rows, tagged."""
     loader = _initialized(spark, data_dir, work_dir)
+    loader.flush_reports()
     frames = [loader.store.read(t).select(F.lit(t).alias("table_name"), *COLUMNS) for t in TARGETS]
     out = frames[0]
     for f in frames[1:]:
@@ -207,6 +216,7 @@ def _load_one(spark: SparkSession, data_dir: str, work_dir: str | None, table: s
               only_changed: bool = False) -> DataFrame:
     loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, UPDATE_PULL, UPDATE_LOAD_TIME, only_changed=only_changed)
+    loader.flush_reports()
     return loader.store.read(table)
 
 
@@ -237,6 +247,7 @@ def load_by_method(spark: SparkSession, data_dir: str, method: str = "inc", pull
     table = {"append": "index_append", "trunc": "index_trunc", "inc": "index_inc"}[method]
     loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, pull_date, loaded_at)
+    loader.flush_reports()
     return loader.store.read(table)
 
 
@@ -245,6 +256,7 @@ def compare_load_methods(spark: SparkSession, data_dir: str, work_dir: str | Non
     loader = _initialized(spark, data_dir, work_dir)
     for table, method in zip(TARGETS, ("append", "trunc", "inc")):
         loader.load(table, method, UPDATE_PULL, UPDATE_LOAD_TIME)
+    loader.flush_reports()
     frames = []
     for t in TARGETS:
         rows = loader.store.read(t).withColumn("table_name", F.lit(t))
@@ -277,6 +289,7 @@ def vintage_diff_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_ordered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The initialized ``index_trunc`` table whole, with its position by series then month."""
     loader = _initialized(spark, data_dir, work_dir, ("index_trunc",))
+    loader.flush_reports()
     return with_positions(loader.store.read("index_trunc"), ["series_code", "dates"])
 
 
@@ -348,6 +361,7 @@ def release_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_keys_candidates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows of the 2025-02-01 release (passing series) whose month is not yet in the initialized table."""
     loader = _initialized(spark, data_dir, work_dir, ("index_append",))
+    loader.flush_reports()
     release_date, _ = loader.source.resolve(UPDATE_PULL)
     return new_keys(loader.store.read("index_append"), loader.source.snapshot(release_date)).select(
         "series_code", "dates", "cpi"
@@ -358,6 +372,7 @@ def append_stale_values(spark: SparkSession, data_dir: str, work_dir: str | None
     """Months whose append-loaded value differs from the latest release's (append missed revisions)."""
     loader = _initialized(spark, data_dir, work_dir, ("index_append",))
     report = loader.load("index_append", "append", UPDATE_PULL, UPDATE_LOAD_TIME)
+    loader.flush_reports()
     release_date, _ = loader.source.resolve(UPDATE_PULL)
     return stale_values(loader.store.read(report.table), loader.source.snapshot(release_date))
 

@@ -111,7 +111,7 @@ def test_unknown_method_and_early_pull(spark, odd):
 
 
 def test_failing_series_are_reported(spark, data_root, tmp_path):
-    from recordkit.plans.index import FAILURES_TABLE, IndexLoader, IndexSource
+    from recordkit.plans.index import IndexLoader, IndexSource
     from recordkit.sources import TableStore
 
     sf = f"{data_root}/sf0.1"
@@ -121,6 +121,6 @@ def test_failing_series_are_reported(spark, data_root, tmp_path):
     report = loader.load("index_trunc", "trunc", "2025-02-15", index.UPDATE_LOAD_TIME)
     failing = {s for (s, r), c in model.checks.items() if r == date(2025, 2, 1) and not c["passed"]}
     assert {r.series_code for r in report.failing_series.collect()} == failing
-    logged = {(r.method, r.vintage, r.series_code) for r in loader.store.read(FAILURES_TABLE).collect()}
+    logged = {(r.method, r.vintage, r.series_code) for r in loader.flush_reports().collect()}
     assert {("trunc", "2025-02-01", s) for s in failing} <= logged
     assert _table(loader.store.read("index_trunc")) == model.load(model.initialize(), "trunc")
