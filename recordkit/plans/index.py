@@ -73,6 +73,14 @@ class IndexSource:
         self.norm = normalize_lines(self.lines)
         self.checks = key_check(self.norm)
 
+    def materialize_checks(self) -> None:
+        """Compute the key checks once and checkpoint them (one row per series and release).
+
+        Jobs that consult the checks several times (snapshot filter, kept series, failure report)
+        then read the small checkpointed result instead of re-aggregating every line each time.
+        """
+        self.checks = self.checks.checkpoint(eager=True)
+
     def resolve(self, pull_date: object) -> tuple[datetime, str]:
         day = release_as_of(self.releases, pull_date)
         return day, day.isoformat()
@@ -178,7 +186,9 @@ class IndexLoader:
 
 
 def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
-    return IndexLoader(IndexSource(spark, data_dir), TableStore(spark, work_dir or shared_work_dir(spark, "index")))
+    source = IndexSource(spark, data_dir)
+    source.materialize_checks()
+    return IndexLoader(source, TableStore(spark, work_dir or shared_work_dir(spark, "index")))
 
 
 def _initialized(spark: SparkSession, data_dir: str, work_dir: str | None,
@@ -318,6 +328,7 @@ def replay_pull_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     store = store or TableStore(spark, work_dir or shared_work_dir(spark, "index-replay"))
     source = IndexSource(spark, data_dir)
+    source.materialize_checks()
     store.create_if_absent("index_replay", REPLAY_DDL)
     store.create_if_absent(
         "index_pull_log",
