@@ -85,6 +85,19 @@ class TableStore:
                 self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         return self.read(name)
 
+    def attach(self, name: str, location: str) -> DataFrame:
+        """Register an existing version folder (for example from an earlier session) as ``name``.
+
+        The session catalog does not outlive the session; a new session attaches the folder that
+        :meth:`location` reported for the last completed version.
+        """
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=location, source="parquet")
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows by column name; the table must exist. Returns the stored table."""
         target = self.read(name)
