@@ -124,3 +124,19 @@ def test_failing_series_are_reported(spark, data_root, tmp_path):
     logged = {(r.method, r.vintage, r.series_code) for r in loader.flush_reports().collect()}
     assert {("trunc", "2025-02-01", s) for s in failing} <= logged
     assert _table(loader.store.read("index_trunc")) == model.load(model.initialize(), "trunc")
+
+
+def test_repeated_and_older_pulls_last_load_wins(spark, odd, model, tmp_path):
+    from recordkit.plans.index import IndexLoader, IndexSource
+    from recordkit.sources import TableStore
+
+    loader = IndexLoader(IndexSource(spark, odd), TableStore(spark, str(tmp_path / "store")))
+    loader.initialize(targets=("index_inc",))
+    state = model.initialize()
+    steps = [("inc", date(2025, 2, 15)), ("inc", date(2025, 2, 15)), ("inc", date(2024, 7, 15)),
+             ("append", date(2025, 5, 20)), ("trunc", date(2024, 4, 1))]
+    for i, (method, pull) in enumerate(steps):
+        at = index.UPDATE_LOAD_TIME.replace(minute=i)
+        loader.load("index_inc", method, pull.isoformat(), at)
+        state = model.load(state, method, pull=pull, at=at)
+        assert _table(loader.store.read("index_inc")) == state
