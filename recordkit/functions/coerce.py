@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordkit.functions.text import strip_ws
 
 # Optional sign, digits with an optional fraction, optional exponent ('07', '2021.0', '-1e3').
-SCIENTIFIC_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+SCIENTIFIC_NUMBER = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
 # Optional sign, digits, optional fraction; no exponent ('252.7', '-3').
 DECIMAL_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 # Digits with an optional point, no sign ('23.4', '111').
@@ -47,10 +47,15 @@ def lenient_number(c: Column | str, pattern: str = SCIENTIFIC_NUMBER, to: str =
     """Parse trimmed text as a number when it matches ``pattern``; anything else becomes null.
 
     The pattern guard keeps out what Spark's cast would otherwise accept ('1d', 'NaN', '0x1p3'),
-    and ``try_cast`` turns overflow into null instead of failing the job under ANSI mode.
+    and ``try_cast`` turns overflow into null instead of failing the job under ANSI mode; numbers
+    too large for a double are null rather than infinite.
     """
     text = strip_ws(_col(c).cast("string"))
-    return F.when(text.rlike(pattern), text.try_cast(to)).otherwise(F.lit(None).cast(to))
+    value = F.when(text.rlike(pattern), text.try_cast(to)).otherwise(F.lit(None).cast(to))
+    if to in ("double", "float"):
+        # A number beyond the type's range ('1e310') is a bad value, not infinity.
+        value = F.when(F.abs(value) != F.lit(float("inf")), value)
+    return value
 
 
 # Shapes of the default timestamp formats. The shapes exclude one another, so routing a value by

@@ -31,7 +31,7 @@ def normalized_sex(col: str) -> str:
     )
 
 
-def lenient_double(col: str, pattern: str = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$") -> str:
+def lenient_double(col: str, pattern: str = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$") -> str:
     """The trimmed text as DOUBLE when it matches ``pattern``, else NULL."""
     s = stripped(col)
     return f"(CASE WHEN regexp_matches({s}, '{pattern}') THEN TRY_CAST({s} AS DOUBLE) END)"

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from recordkit.plans import complaints, deaths, users
 
-NUM = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+NUM = re.compile(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?")
 
 
 def _year(text):

@@ -19,9 +19,10 @@ def _one_col(spark, values, dtype="string"):
 
 
 def test_lenient_number(spark):
-    values = ["07", "2021.0", " 2021", "044", "44 ", "-1e3", ".5", "n/a", "UNK", "", "1,000", "NaN", "1d", "0x1p3", None]
+    values = ["07", "2021.0", " 2021", "044", "44 ", "-1e3", "+2.5E1", ".5", "2021.", "1e310", "n/a", "UNK", "", "1,000", "NaN",
+              "1d", "0x1p3", None]
     got = [r[0] for r in _one_col(spark, values).select(lenient_number("v", SCIENTIFIC_NUMBER)).collect()]
-    assert got == [7.0, 2021.0, 2021.0, 44.0, 44.0, -1000.0, 0.5, None, None, None, None, None, None, None, None]
+    assert got == [7.0, 2021.0, 2021.0, 44.0, 44.0, -1000.0, 25.0] + [None] * 11
 
 
 def test_lenient_timestamp(spark):
