@@ -73,12 +73,15 @@ def _default_formats(text: Column) -> Column:
 
     us = F.split(text, "/")
     zero = F.lit(0)
+    iso_year, us_year = part(1, 4), us[2].cast("int")
+    # Year 0 has no calendar year of era, so it is rejected like any impossible date.
     return (
-        F.when(text.rlike(_ISO_DATETIME),
-               F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
-        .when(text.rlike(_ISO_DATE), F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), zero, zero, zero))
-        .when(text.rlike(_US_DATE),
-              F.try_make_timestamp_ntz(us[2].cast("int"), us[0].cast("int"), us[1].cast("int"), zero, zero, zero))
+        F.when(text.rlike(_ISO_DATETIME) & (iso_year > 0),
+               F.try_make_timestamp_ntz(iso_year, part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
+        .when(text.rlike(_ISO_DATE) & (iso_year > 0),
+              F.try_make_timestamp_ntz(iso_year, part(6, 2), part(9, 2), zero, zero, zero))
+        .when(text.rlike(_US_DATE) & (us_year > 0),
+              F.try_make_timestamp_ntz(us_year, us[0].cast("int"), us[1].cast("int"), zero, zero, zero))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

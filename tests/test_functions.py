@@ -27,10 +27,11 @@ def test_lenient_number(spark):
 
 def test_lenient_timestamp(spark):
     values = ["2019-01-02 03:04:05", "2019-01-02", "1/5/2020", "01/05/2020", " 12/31/2020 ", "02/30/2020", "UNKNOWN",
-              "", None, "2020-1-5"]
+              "", None, "2020-1-5", "2024-02-29", "2023-02-29", "0000-01-01", "1/1/0000", "2020-01-01 24:00:00"]
     got = [r[0] for r in _one_col(spark, values).select(lenient_timestamp("v")).collect()]
     assert got == [dt.datetime(2019, 1, 2, 3, 4, 5), dt.datetime(2019, 1, 2), dt.datetime(2020, 1, 5),
-                   dt.datetime(2020, 1, 5), dt.datetime(2020, 12, 31), None, None, None, None, None]
+                   dt.datetime(2020, 1, 5), dt.datetime(2020, 12, 31), None, None, None, None, None,
+                   dt.datetime(2024, 2, 29), None, None, None, None]
 
 
 def test_lenient_timestamp_ignores_session_zone(spark):

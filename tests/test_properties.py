@@ -65,3 +65,47 @@ def test_pages_tile_the_table(spark, n, size, parts):
         seen += [r.k for r in page]
         offset += size
     assert seen == expected
+
+
+def timestamp_reference(text):
+    """The create-date rule read literally: first matching shape, calendar-checked."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    t = text.strip(WHITE_SPACE)
+    try:
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+            return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+            return dt.datetime.strptime(t, "%Y-%m-%d")
+        if re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", t):
+            m, d, y = (int(x) for x in t.split("/"))
+            return dt.datetime(y, m, d)
+    except ValueError:
+        return None
+    return None
+
+
+_dates = st.builds(
+    lambda y, m, d, hh, mm, ss, shape, pad: pad + (
+        f"{y:04d}-{m:02d}-{d:02d} {hh:02d}:{mm:02d}:{ss:02d}" if shape == 0 else
+        f"{y:04d}-{m:02d}-{d:02d}" if shape == 1 else
+        f"{m}/{d}/{y:04d}" if shape == 2 else
+        f"{m:02d}/{d:02d}/{y:04d}" if shape == 3 else
+        f"{y:04d}-{m}-{d}"
+    ) + pad,
+    st.integers(0, 2400), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+    st.integers(0, 61), st.integers(0, 4), st.sampled_from(["", " ", "\t"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(_dates, st.none(), st.text(alphabet="0123456789-/: ", max_size=12)), min_size=1, max_size=200))
+def test_lenient_timestamp_matches_rule(spark, values):
+    from recordkit.functions import lenient_timestamp
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.t for r in df.select("i", lenient_timestamp("v").alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == timestamp_reference(v), (v, got[i], timestamp_reference(v))
