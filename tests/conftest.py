@@ -40,6 +40,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .appName("recordkit-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(ckpt))
         .getOrCreate()

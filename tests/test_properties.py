@@ -109,3 +109,44 @@ def test_lenient_timestamp_matches_rule(spark, values):
     got = {r.i: r.t for r in df.select("i", lenient_timestamp("v").alias("t")).collect()}
     for i, v in enumerate(values):
         assert got[i] == timestamp_reference(v), (v, got[i], timestamp_reference(v))
+
+
+_member = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(alphabet="ab 7-+.é\t", max_size=5), st.just([1]), st.just({"x": 1}),
+)
+
+
+def _body(values, truncate, duplicate):
+    import json
+
+    username, age, country, extra = values
+    obj = {}
+    for key, val in (("username", username), ("age", age), ("country", country), ("note", extra)):
+        if val != "<absent>":
+            obj[key] = val
+    text = json.dumps(obj, ensure_ascii=False)
+    if duplicate and "age" in obj:
+        text = text[:-1] + (', ' if len(obj) else '') + '"age": 5}'
+    return text[: len(text) // 2] if truncate else text
+
+
+_bodies = st.builds(
+    _body,
+    st.tuples(*(st.one_of(st.just("<absent>"), _member) for _ in range(4))),
+    st.booleans(),
+    st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(_bodies, min_size=1, max_size=150))
+def test_submission_rules_on_generated_bodies(spark, bodies):
+    from test_users import judge
+
+    from recordkit.operators.submissions import validate_user_bodies
+
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "submission_id bigint, body string")
+    got = {r.submission_id: (r.reject_reason, r.username, r.age, r.country) for r in validate_user_bodies(df).collect()}
+    for i, b in enumerate(bodies):
+        assert got[i] == judge(b), (b, got[i], judge(b))
