@@ -8,6 +8,7 @@ Grouped counts are partial-then-final aggregates; distinct counts are planned as
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,10 +186,11 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None
     """Store valid rows cleaned in ``complaints_clean`` and invalid rows with reasons in
     ``complaints_quarantine``; return the quarantine table.
 
-    Every row is coerced and judged once, in one projection, and written to a triage table
-    partitioned by validity. Both outputs are projections of one partition each, so valid plus
-    invalid equals the input and no row is parsed twice (a filter on the reasons would re-evaluate
-    the coercions inside the filter).
+    Every row is coerced and judged once, in one projection. The judged rows are persisted for the
+    two writes that follow: the persisted rows are a barrier the optimizer cannot see through, so
+    neither write re-parses a row (a filter on the reasons would otherwise re-evaluate the
+    coercions inside the filter), and a lost executor's share is recomputed from the scan. Both
+    outputs are filters of the same judged rows, so valid plus invalid equals the input.
     """
     raw = _raw_spread(spark, data_dir)
     cols = raw.columns
@@ -201,15 +203,16 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None
     short = {"complaint_year_number": "_c_year", "month_number": "_c_month",
              "complaint_precinct_code": "_c_precinct", "record_create_date": "_c_created"}
     tagged = raw.select(*cols, *[expr.alias(short[c]) for c, expr in coerced.items()])
-    tagged = tagged.withColumn("reasons", invalid_reasons(tagged))
+    judged = tagged.withColumn("reasons", invalid_reasons(tagged)).persist(StorageLevel.MEMORY_AND_DISK)
     store = store or _store(spark, work_dir)
-    status = F.when(F.size("reasons") == 0, "valid").otherwise("invalid")
-    triage = store.replace("complaints_triage", tagged.withColumn("status", status), partition_by=["status"])
-    valid = triage.where(F.col("status") == "valid").select(
-        *[F.col(short[c]).alias(c) if c in short else F.col(c) for c in cols]
-    )
-    store.replace("complaints_clean", valid)
-    return store.replace("complaints_quarantine", triage.where(F.col("status") == "invalid").select(*cols, "reasons"))
+    try:
+        valid = judged.where(F.size("reasons") == 0).select(
+            *[F.col(short[c]).alias(c) if c in short else F.col(c) for c in cols]
+        )
+        store.replace("complaints_clean", valid)
+        return store.replace("complaints_quarantine", judged.where(F.size("reasons") > 0).select(*cols, "reasons"))
+    finally:
+        judged.unpersist()
 
 
 def approx_top_pd_codes(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
