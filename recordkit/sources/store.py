@@ -62,27 +62,19 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
         return rows.first()["data_type"]
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new version, then switch the table to it. Returns the stored table.
 
-        ``df`` may read the table it replaces: the new version goes to a different folder. With
-        ``partition_by`` the version is written in partition folders, so filters on those columns
-        read only the matching folders.
+        ``df`` may read the table it replaces: the new version goes to a different folder. Earlier
+        versions stay where they are; nothing is deleted.
         """
         path = self._new_location(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        if self.exists(name) and not partition_by:
+        df.write.mode("errorifexists").parquet(path)
+        if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.qualified(name))
         else:
-            if self.exists(name):
-                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         return self.read(name)
 
     def attach(self, name: str, location: str) -> DataFrame:
