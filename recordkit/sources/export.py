@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV writer options: quote with '"', double inner quotes, keep values untrimmed, and write both
@@ -37,10 +38,25 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataF
     )
 
 
+def _iso_text(df: DataFrame) -> DataFrame:
+    """Zone-free timestamps as 'yyyy-MM-ddTHH:mm:ss', with fractional seconds only when present.
+
+    Spark's own text form of a TIMESTAMP_NTZ drops a zero fraction ('04:20:59', '04:20:59.5'); a
+    format pattern with an optional fraction would always print it.
+    """
+    return df.select(
+        *[
+            F.regexp_replace(F.col(f"`{f.name}`").cast("string"), " ", "T").alias(f.name)
+            if isinstance(f.dataType, T.TimestampNTZType) else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_jsonl(df: DataFrame, path: str) -> str:
     """Write one JSON object per line, keeping null members, to a new folder ``path``."""
     (
-        df.write.mode("errorifexists")
+        _iso_text(df).write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
