@@ -100,24 +100,41 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def ordinal_row_id(df: DataFrame, id_col: str = "id", broadcast_files: int = 200_000) -> DataFrame:
     """Add a dense 0-based id in source order: files by path, then row position within each file.
 
-    ``df`` must be a direct file read (Parquet exposes ``_metadata.row_index``). Rows are numbered
-    where they are read: one small aggregate counts rows per file, a running sum over that
-    per-file table gives each file's offset, and the offsets are joined back. The offset table has
-    one row per input file, so it is broadcast when the file count (known from the file listing)
-    is below ``broadcast_files``; no step moves data rows to a single task. Ids do not depend on
-    partitioning and repeat exactly on every rerun over the same files.
+    ``df`` must be a direct file read. Rows are numbered where they are read and never moved to one
+    task: Parquet exposes each row's position in its file (``_metadata.row_index``); other file
+    sources (CSV, JSON) are numbered by their read order within each file block
+    (``_metadata.file_block_start``), since a block is read by one task from start to end. One small
+    aggregate counts rows per file or block, a running sum over that table gives each one's offset,
+    and the offsets are joined back. The offset table has one row per file or block, so it is
+    broadcast when the file count (known from the file listing) is below ``broadcast_files``. Ids do
+    not depend on partitioning and repeat exactly on every rerun over the same files.
     """
     base = df.drop(id_col) if id_col in df.columns else df
-    src = base.select(
-        "*", F.col("_metadata.file_path").alias("_rk_file"), F.col("_metadata.row_index").alias("_rk_row")
+    meta = df.select("_metadata.*").columns
+    if "row_index" in meta:
+        src = base.select(
+            "*", F.col("_metadata.file_path").alias("_rk_file"), F.lit(0).cast("long").alias("_rk_block"),
+            F.col("_metadata.row_index").alias("_rk_row"),
+        )
+    else:
+        src = base.select(
+            "*", F.col("_metadata.file_path").alias("_rk_file"), F.col("_metadata.file_block_start").alias("_rk_block"),
+            F.monotonically_increasing_id().alias("_rk_mid"),
+        )
+        # Within a task a block's rows are contiguous and in file order, so their position in the
+        # block is the distance from the block's first read id.
+        first = src.groupBy("_rk_file", "_rk_block").agg(F.min("_rk_mid").alias("_rk_first"))
+        src = src.join(F.broadcast(first) if len(df.inputFiles()) <= broadcast_files else first,
+                       ["_rk_file", "_rk_block"]).withColumn("_rk_row", F.col("_rk_mid") - F.col("_rk_first"))
+    per_unit = src.groupBy("_rk_file", "_rk_block").agg(F.count(F.lit(1)).alias("_rk_n"))
+    # One row per input file or block: a global running sum here is cheap and bounded by that count.
+    before = Window.orderBy("_rk_file", "_rk_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_unit.select(
+        "_rk_file", "_rk_block", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset")
     )
-    per_file = src.groupBy("_rk_file").agg(F.count(F.lit(1)).alias("_rk_n"))
-    # One row per input file: a global running sum here is cheap and bounded by the file count.
-    before = Window.orderBy("_rk_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_rk_file", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset"))
     if len(df.inputFiles()) <= broadcast_files:
         offsets = F.broadcast(offsets)
-    return src.join(offsets, "_rk_file").select(
+    return src.join(offsets, ["_rk_file", "_rk_block"]).select(
         *[F.col(f"`{c}`") for c in base.columns], (F.col("_rk_offset") + F.col("_rk_row")).alias(id_col)
     )
 

@@ -129,3 +129,24 @@ def test_lineage_time_is_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert (row.source_vintage, row.loaded_at) == ("2025-02-01", at)
+
+
+def test_ordinal_row_id_on_csv_blocks(spark, tmp_path):
+    # Made-up CSV files for the test; small splits make Spark read each file in several blocks.
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    expected = []
+    for f in range(3):
+        lines = ["name,n"] + [f"f{f}-row{i:05d},{i}" for i in range(3000)]
+        (folder / f"part-{f}.csv").write_text("\n".join(lines) + "\n")
+        expected += [f"f{f}-row{i:05d}" for i in range(3000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = spark.read.option("header", "true").csv(str(folder))
+        assert df.rdd.getNumPartitions() > 3
+        got = ordinal_row_id(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted((r.id, r.name) for r in got) == list(enumerate(expected))
