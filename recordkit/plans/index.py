@@ -70,9 +70,21 @@ class IndexSource:
     def __post_init__(self) -> None:
         self.lines = read_table(self.spark, self.data_dir, "index_vintages")
         self.releases = read_table(self.spark, self.data_dir, "index_releases")
+        self._derive()
+
+    def _derive(self) -> None:
         self.norm = normalize_lines(self.lines)
         self.checks = key_check(self.norm)
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, lines: DataFrame, releases: DataFrame) -> IndexSource:
+        """A source over given frames, e.g. ``sources.release_lines`` and ``release_catalog`` of CSV files."""
+        source = cls.__new__(cls)
+        source.spark, source.data_dir = spark, ""
+        source.lines, source.releases = lines, releases
+        source._derive()
+        return source
+
     def materialize_checks(self) -> None:
         """Compute the key checks once and checkpoint them (one row per series and release).
 

@@ -1,6 +1,7 @@
 """Inputs and outputs: table reads, file exports and the versioned table store."""
 
 from recordkit.sources.csv import csv_to_table, read_csv
+from recordkit.sources.releases import release_catalog, release_lines
 from recordkit.sources.export import read_csv_export, read_jsonl_export, write_csv, write_jsonl
 from recordkit.sources.store import TableStore, shared_work_dir
 from recordkit.sources.tables import MissingColumnsError, read_table, require_columns
@@ -13,6 +14,8 @@ __all__ = [
     "read_csv_export",
     "read_jsonl_export",
     "read_table",
+    "release_catalog",
+    "release_lines",
     "require_columns",
     "shared_work_dir",
     "write_csv",
