@@ -21,6 +21,7 @@ from recordkit.operators.sketch import approx_quantiles
 from recordkit.plans import _sql
 from recordkit.sources import (
     TableStore,
+    read_csv,
     read_csv_export,
     read_jsonl_export,
     read_table,
@@ -55,6 +56,23 @@ def clean_store(spark: SparkSession, data_dir: str, work_dir: str | None = None,
     return store.replace(STORED, cleaned.sortWithinPartitions("id"))
 
 
+def clean_store_csv(spark: SparkSession, path: str, work_dir: str | None = None,
+                    store: TableStore | None = None) -> DataFrame:
+    """Like :func:`clean_store`, from the headed CSV export the records are published as.
+
+    Headers such as ``Leading Cause`` become ``leading_cause``; ``Year`` is read as a number and
+    every other column as text ('NA' becomes null). Ids follow the files' line order.
+    """
+    raw = read_csv(spark, path, schema=None)
+    names = [c.replace("\ufeff", "").strip().lower().replace(" ", "_") for c in raw.columns]
+    text = raw.toDF(*names).select(
+        *[(F.col(c).cast("long") if c == "year" else F.col(c).cast("string")).alias(c) for c in names]
+    )
+    store = store or TableStore(spark, work_dir or shared_work_dir(spark, "deaths"))
+    cleaned = normalize_category(trim_strings(ordinal_row_id(text, "id")), "sex")
+    return store.replace(STORED, cleaned.sortWithinPartitions("id"))
+
+
 def _stored(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, str]:
     root = work_dir or shared_work_dir(spark, "deaths")
     return clean_store(spark, data_dir, store=TableStore(spark, root)), root
