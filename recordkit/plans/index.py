@@ -10,7 +10,7 @@ happens after the new version is completely written.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,34 +56,20 @@ UPDATE_PULL = "2025-02-15"
 UPDATE_LOAD_TIME = datetime(2025, 2, 15)
 
 
-@dataclass
 class IndexSource:
-    """Normalized lines, per-release key checks and the release catalog, read once per job."""
-
-    spark: SparkSession
-    data_dir: str
-    lines: DataFrame = field(init=False)
-    norm: DataFrame = field(init=False)
-    checks: DataFrame = field(init=False)
-    releases: DataFrame = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.lines = read_table(self.spark, self.data_dir, "index_vintages")
-        self.releases = read_table(self.spark, self.data_dir, "index_releases")
-        self._derive()
-
-    def _derive(self) -> None:
-        self.norm = normalize_lines(self.lines)
+    """Release lines and catalog with their normalized lines and per-release key checks."""
+
+    def __init__(self, spark: SparkSession, lines: DataFrame, releases: DataFrame):
+        self.spark = spark
+        self.lines = lines
+        self.releases = releases
+        self.norm = normalize_lines(lines)
         self.checks = key_check(self.norm)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, lines: DataFrame, releases: DataFrame) -> IndexSource:
-        """A source over given frames, e.g. ``sources.release_lines`` and ``release_catalog`` of CSV files."""
-        source = cls.__new__(cls)
-        source.spark, source.data_dir = spark, ""
-        source.lines, source.releases = lines, releases
-        source._derive()
-        return source
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> IndexSource:
+        """The ``index_vintages`` lines and ``index_releases`` catalog stored in ``data_dir``."""
+        return cls(spark, read_table(spark, data_dir, "index_vintages"), read_table(spark, data_dir, "index_releases"))
 
     def materialize_checks(self) -> None:
         """Compute the key checks once and checkpoint them (one row per series and release).
@@ -198,7 +184,7 @@ class IndexLoader:
 
 
 def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     source.materialize_checks()
     return IndexLoader(source, TableStore(spark, work_dir or shared_work_dir(spark, "index")))
 
@@ -213,14 +199,14 @@ def _initialized(spark: SparkSession, data_dir: str, work_dir: str | None,
 
 def vintage_as_of(spark: SparkSession, data_dir: str, pull_date: object = UPDATE_PULL) -> DataFrame:
     """Every line of the release current at ``pull_date``, normalized, with its release label."""
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     release_date, vintage = source.resolve(pull_date)
     return source.release_lines(release_date).select("series_code", "dates", "cpi", F.lit(vintage).alias("source_vintage"))
 
 
 def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key check of every series snapshot in every release."""
-    return IndexSource(spark, data_dir).checks
+    return IndexSource.from_dir(spark, data_dir).checks
 
 
 def initialize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -294,7 +280,7 @@ def compare_load_methods(spark: SparkSession, data_dir: str, work_dir: str | Non
 def vintage_diff_releases(spark: SparkSession, data_dir: str, old_release: str = "2024-01-01",
                           new_release: str = "2025-02-01") -> DataFrame:
     """Key-by-key comparison of two releases; series failing the key check in either are left out."""
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     old_d, new_d = (datetime.fromisoformat(old_release).date(), datetime.fromisoformat(new_release).date())
     bad = source.failing(old_d).unionByName(source.failing(new_d)).select("series_code").distinct()
     old = source.snapshot(old_d).join(bad, "series_code", "left_anti")
@@ -304,7 +290,7 @@ def vintage_diff_releases(spark: SparkSession, data_dir: str, old_release: str =
 
 def vintage_diff_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of new, revised, unchanged and dropped months per series and consecutive release pair."""
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     return diff_consecutive(source.norm, source.checks, source.releases)
 
 
@@ -339,7 +325,7 @@ def replay_pull_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     the two writes neither loses nor doubles a pull.
     """
     store = store or TableStore(spark, work_dir or shared_work_dir(spark, "index-replay"))
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     source.materialize_checks()
     store.create_if_absent("index_replay", REPLAY_DDL)
     store.create_if_absent(
@@ -371,7 +357,7 @@ def replay_pull_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def release_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch equivalent of upserting every release in order: each key at its latest passing release."""
-    source = IndexSource(spark, data_dir)
+    source = IndexSource.from_dir(spark, data_dir)
     snaps = passing_snapshots(source.norm, source.checks)
     pub = source.releases.select("release_date", "published_at")
     latest = snaps.groupBy("series_code", "dates").agg(F.max_by(F.struct("release_date", "cpi"), "release_date").alias("w"))
@@ -402,7 +388,7 @@ def append_stale_values(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series month across all releases: carriers, distinct values, first and last value."""
-    return revision_counts(IndexSource(spark, data_dir).norm)
+    return revision_counts(IndexSource.from_dir(spark, data_dir).norm)
 
 
 def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:

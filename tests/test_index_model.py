@@ -116,7 +116,7 @@ def test_failing_series_are_reported(spark, data_root, tmp_path):
 
     sf = f"{data_root}/sf0.1"
     model = Model(sf)
-    loader = IndexLoader(IndexSource(spark, sf), TableStore(spark, str(tmp_path / "store")))
+    loader = IndexLoader(IndexSource.from_dir(spark, sf), TableStore(spark, str(tmp_path / "store")))
     loader.initialize(targets=("index_trunc",))
     report = loader.load("index_trunc", "trunc", "2025-02-15", index.UPDATE_LOAD_TIME)
     failing = {s for (s, r), c in model.checks.items() if r == date(2025, 2, 1) and not c["passed"]}
@@ -130,7 +130,7 @@ def test_repeated_and_older_pulls_last_load_wins(spark, odd, model, tmp_path):
     from recordkit.plans.index import IndexLoader, IndexSource
     from recordkit.sources import TableStore
 
-    loader = IndexLoader(IndexSource(spark, odd), TableStore(spark, str(tmp_path / "store")))
+    loader = IndexLoader(IndexSource.from_dir(spark, odd), TableStore(spark, str(tmp_path / "store")))
     loader.initialize(targets=("index_inc",))
     state = model.initialize()
     steps = [("inc", date(2025, 2, 15)), ("inc", date(2025, 2, 15)), ("inc", date(2024, 7, 15)),

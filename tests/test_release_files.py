@@ -20,7 +20,7 @@ def test_release_files_through_all_load_methods(spark, tmp_path):
     files = {date(2024, 1, 1): _write(tmp_path / "V24M1.csv", old), date(2025, 2, 1): _write(tmp_path / "V25M2.csv", new)}
     lines = release_lines(spark, files, "CPI")
     assert lines.count() == 7
-    source = IndexSource.from_frames(spark, lines, release_catalog(spark, files))
+    source = IndexSource(spark, lines, release_catalog(spark, files))
     loader = IndexLoader(source, TableStore(spark, str(tmp_path / "store")))
     loader.initialize("2024-01-15", datetime(2024, 1, 15))
     at = datetime(2025, 2, 15)
