@@ -1,8 +1,10 @@
-"""Command-line runner: ``python -m recordkit <job> --data-dir DIR [--out PATH] [--show N]``.
+"""Command-line runner: ``python -m recordkit <job> --data-dir DIR [--param K=V ...] [--out PATH]``.
 
 Runs one named job over the tables in ``DIR`` and either writes its result (Parquet, CSV or JSON
-lines) to ``PATH`` or prints the first rows. Use it with ``spark-submit`` on a cluster; the session
-must have ``spark.checkpoint.dir`` on shared storage for jobs that store tables.
+lines) to ``PATH`` or prints the first rows. ``--param`` passes keyword arguments to the job, for
+example ``--param method=inc --param pull_date=2025-02-15`` for ``index-load``. Use it with
+``spark-submit`` on a cluster; the session must have ``spark.checkpoint.dir`` on shared storage for
+jobs that store tables.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "users-insert": users.insert_validated,
     "users-stats": users.stats,
     "index-init": index.initialize,
+    "index-load": index.load_by_method,
     "index-load-append": index.load_append,
     "index-load-trunc": index.load_truncate,
     "index-load-inc": index.load_upsert,
@@ -54,10 +57,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and stored tables")
+    parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE",
+                        help="keyword argument for the job (repeatable)")
     args = parser.parse_args(argv)
+    params = {}
+    for item in args.param:
+        key, sep, value = item.partition("=")
+        if not sep or not key:
+            parser.error(f"--param expects KEY=VALUE, got {item!r}")
+        params[key] = value
 
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
