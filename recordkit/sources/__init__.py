@@ -4,7 +4,7 @@ from recordkit.sources.csv import csv_to_table, read_csv
 from recordkit.sources.releases import release_catalog, release_lines
 from recordkit.sources.export import read_csv_export, read_jsonl_export, write_csv, write_jsonl
 from recordkit.sources.store import TableStore, shared_work_dir
-from recordkit.sources.tables import MissingColumnsError, read_table, require_columns
+from recordkit.sources.tables import MissingColumnsError, read_table, require_columns, require_names
 
 __all__ = [
     "MissingColumnsError",
@@ -17,6 +17,7 @@ __all__ = [
     "release_catalog",
     "release_lines",
     "require_columns",
+    "require_names",
     "shared_work_dir",
     "write_csv",
     "write_jsonl",

@@ -20,12 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def require_names(names: Iterable[str], required: Iterable[str]) -> None:
+    """Fail with the sorted list of required names absent from ``names`` (case-sensitive)."""
+    missing = sorted(set(required) - set(names))
+    if missing:
+        raise MissingColumnsError(missing)
+
+
 def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     """Fail with the sorted list of required columns the frame lacks; extra columns are allowed.
 
     Names are matched exactly (case-sensitive), from the schema alone, so no data is read.
     """
-    missing = sorted(set(required) - set(df.columns))
-    if missing:
-        raise MissingColumnsError(missing)
+    require_names(df.columns, required)
     return df

@@ -76,3 +76,15 @@ def test_release_stream_matches_batch(spark, odd, tmp_path):
             index_stream.upsert_releases(spark, landing, lines.schema, releases, store, str(tmp_path / "ck"))
     index_stream.upsert_releases(spark, landing, lines.schema, releases, store, str(tmp_path / "ck"))
     assert _multiset(store.read("index_stream")) == _multiset(index.release_stream_final(spark, odd))
+
+
+def test_ingest_checks_columns_before_first_batch(spark, odd, tmp_path):
+    import pytest
+
+    from recordkit.sources import MissingColumnsError
+
+    raw = read_table(spark, odd, "complaint_records").drop("county")
+    with pytest.raises(MissingColumnsError) as err:
+        complaint_stream.ingest(spark, str(tmp_path / "landing"), raw.schema, str(tmp_path / "t"), str(tmp_path / "ck"))
+    assert err.value.missing == ["county"]
+    assert not (tmp_path / "ck").exists()
