@@ -88,3 +88,22 @@ def test_ingest_checks_columns_before_first_batch(spark, odd, tmp_path):
         complaint_stream.ingest(spark, str(tmp_path / "landing"), raw.schema, str(tmp_path / "t"), str(tmp_path / "ck"))
     assert err.value.missing == ["county"]
     assert not (tmp_path / "ck").exists()
+
+
+def test_bounded_triggers_give_the_same_results(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "complaint_records")
+    landing = str(tmp_path / "landing")
+    _land(raw, "extracted_at", landing, 3, [0, 1, 2])
+    store = TableStore(spark, str(tmp_path / "tables"))
+    complaint_stream.year_counts(spark, landing, raw.schema, store, str(tmp_path / "ck"), max_files_per_trigger=1)
+    assert _multiset(store.read("complaint_year_counts")) == _multiset(complaints.summary_by_year(spark, odd))
+
+    lines = read_table(spark, odd, "index_vintages")
+    releases = read_table(spark, odd, "index_releases")
+    order = [r[0] for r in releases.select("release_date").orderBy("release_date").collect()]
+    rel_landing = str(tmp_path / "releases")
+    for i, d in enumerate(order):
+        lines.where(F.col("release_date") == d).coalesce(1).write.parquet(f"{rel_landing}/chunk-{i:04d}")
+    index_stream.upsert_releases(spark, rel_landing, lines.schema, releases, store, str(tmp_path / "ck2"),
+                                 max_files_per_trigger=1)
+    assert _multiset(store.read("index_stream")) == _multiset(index.release_stream_final(spark, odd))
