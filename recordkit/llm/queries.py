@@ -3,11 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordkit.llm.minhash import near_duplicates
+from recordkit.llm.mixing import mix_sources
+from recordkit.llm.sharding import uniform_shards
+from recordkit.llm.simhash import edit_probe, likeness
 from recordkit.sources.tables import read_table
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 75 percent or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def uniform_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight equal shards in uniformly random order, by size and checksum."""
+    sharded = uniform_shards(read_table(spark, data_dir, "documents"), shards=8)
+    return sharded.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document, of an edited copy and how near the edit and the next document come."""
+    probe = edit_probe(read_table(spark, data_dir, "documents"))
+    text_form = [F.lower(F.lpad(F.hex(c), 16, "0")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    return probe.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), *text_form,
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mixture of sources weighted 5, 2, 1 takes."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
