@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from recordkit.llm.storage import small_side, stored
 
 BITS = 64
+# Eight counters of eight bits in one integer; over so many terms the highest stays clear of the sign.
 _LANES = 0x0101010101010101
+_BLOCK = 127
 
 
 def fingerprint(text: Column, width: int = 3) -> Column:
@@ -18,37 +20,44 @@ def fingerprint(text: Column, width: int = 3) -> Column:
 
     Terms are runs of ``width`` lower-cased words (shorter at the text's end), weighted by how often
     they occur. Each term's hash votes for or against every bit. Votes are counted eight bits to an
-    integer over 255 terms at a time, so that no count overflows and long texts need no wide sums.
+    integer over a block of terms at a time, so that no count overflows and long texts need no wide sums.
     """
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    hashes = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, width)]))
-    return F.transform(F.array(hashes), _majority)[0]
+
+    def term_hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, width)]))
+
+    # Going through one-element arrays binds a value to a name, so that it is computed once.
+    return F.transform(F.transform(F.array(words), term_hashes), _majority)[0]
 
 
 def _majority(hashes: Column) -> Column:
-    def votes(block: Column) -> Column:
-        own = F.slice(hashes, block * 255 + 1, F.lit(255))
-        return F.array(*[lane_sums(own, k) for k in range(8)])
+    """The bits set in over half of the hashes."""
+    zero = F.lit(0).cast("long")
 
     def lane_sums(own: Column, k: int) -> Column:
-        return F.aggregate(own, F.lit(0).cast("long"), lambda done, h: done + F.shiftright(h, k).bitwiseAND(F.lit(_LANES)))
+        return F.aggregate(own, zero, lambda done, h: done + F.shiftright(h, k).bitwiseAND(F.lit(_LANES)))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / 255).cast("int")), votes)
+    def votes(block: Column) -> Column:
+        own = F.slice(hashes, block * _BLOCK + 1, F.lit(_BLOCK))
+        return F.array(*[lane_sums(own, k) for k in range(8)])
 
-    def bit(blocks: Column, place: int) -> Column:
-        count = F.aggregate(
-            blocks, F.lit(0).cast("long"),
-            lambda done, lanes: done + F.shiftright(lanes[place % 8], place // 8 * 8).bitwiseAND(F.lit(255)),
+    def count(blocks: Column, place: Column) -> Column:
+        lane = F.floor(place / 8).cast("int") * 8
+        return F.aggregate(
+            blocks, zero, lambda done, sums: done + F.call_function("shiftright", sums[place % 8], lane).bitwiseAND(F.lit(255))
         )
-        return F.when(2 * count > F.size(hashes), F.lit(1 << place if place < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long"))
 
     def bits(blocks: Column) -> Column:
-        value = F.lit(0).cast("long")
-        for place in range(BITS):
-            value = value.bitwiseOR(bit(blocks, place))
-        return value
+        return F.aggregate(
+            F.sequence(F.lit(0), F.lit(BITS - 1)), zero,
+            lambda value, place: value.bitwiseOR(
+                F.when(2 * count(blocks, place) > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), place)).otherwise(zero)
+            ),
+        )
 
-    return F.when(F.size(hashes) > 0, F.transform(F.array(blocks), bits)[0]).otherwise(F.lit(0).cast("long"))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / _BLOCK).cast("int")), votes)
+    return F.when(F.size(hashes) > 0, F.transform(F.array(blocks), bits)[0]).otherwise(zero)
 
 
 def likeness(a: Column, b: Column) -> Column:
