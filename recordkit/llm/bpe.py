@@ -69,7 +69,9 @@ class BytePairCodec:
         reachable = self.compatible(self.parts[formed, 0], self.parts[formed, 1], own, own)
         unreachable = set(formed[~reachable].tolist())
         self.ids_of = {b: i for i, b in self.bytes_of.items() if i not in unreachable}
-        self.longest = max(map(len, self.ids_of))
+        self.reach: dict[bytes, int] = {}  # length of the longest token that begins with these three bytes
+        for token in self.ids_of:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         self.byte_ids = [self.ids_of[bytes([b])] for b in range(256)]
 
         for text, i in self.special.items():
@@ -110,9 +112,9 @@ class BytePairCodec:
 
     def _propose(self, piece: bytes) -> list[int]:
         """Longest known token first, from left to right."""
-        found, at, size, known = [], 0, len(piece), self.ids_of
+        found, at, size, known, reach = [], 0, len(piece), self.ids_of, self.reach.get
         while at < size:
-            end = min(size, at + self.longest)
+            end = min(size, at + reach(piece[at : at + 3], 2))
             while piece[at:end] not in known:
                 end -= 1
             found.append(known[piece[at:end]])

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordkit.llm.attribution import line_tokens
+from recordkit.llm.bpe import decode_documents, default_vocabulary, encode_documents
+from recordkit.llm.embeddings import near_duplicate_vectors
+from recordkit.llm.licenses import license_statements
 from recordkit.llm.minhash import near_duplicates
 from recordkit.llm.mixing import mix_sources
+from recordkit.llm.resampling import resample_by_quality
 from recordkit.llm.sharding import uniform_shards
 from recordkit.llm.simhash import edit_probe, likeness
+from recordkit.llm.storage import shared_folder
+from recordkit.llm.warc import read_chunks, read_records, write_archives
 from recordkit.sources.tables import read_table
 
 
@@ -46,3 +53,41 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture of sources weighted 5, 2, 1 takes."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in all documents, with their differences from the usual wording."""
+    return license_statements(read_table(spark, data_dir, "documents"))
+
+
+def document_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document; a token across a border belongs to the line it starts in."""
+    return line_tokens(read_table(spark, data_dir, "documents"), default_vocabulary(), rule="start")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents kept when resampling towards the texts labelled good."""
+    return resample_by_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and list the records."""
+    path = shared_folder(spark)
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return read_records(read_chunks(spark, path))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the token ids and of the decoded text."""
+    tokens = encode_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
+    return decode_documents(tokens, default_vocabulary()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
