@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 _VERSION = b"WARC/1.1\r\n"
 _BETWEEN = b"\r\n\r\n"
 CHUNK = 1 << 20
+_BYTES_AT_ONCE = 1 << 22
 
 
 def payload_digest(sha1: bytes) -> str:
@@ -51,10 +52,16 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, smallest_rev
     planned = rows.join(plan, ["place", "sha1"]).withColumn("copy", copy)
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
         for batch in batches:
             for page in batch.itertuples(index=False):
                 for record in _records(page, chunk):
-                    yield pd.DataFrame({"record": [record]})
+                    waiting.append(record)
+                    size += len(record)
+                    if size >= _BYTES_AT_ONCE:
+                        yield pd.DataFrame({"record": waiting})
+                        waiting, size = [], 0
+        yield pd.DataFrame({"record": waiting})
 
     written = planned.mapInPandas(records, "record binary").select(F.col("record").cast("string"))
     written.write.option("lineSep", _BETWEEN.decode()).option("compression", "gzip").text(path)
