@@ -143,6 +143,9 @@ def apply_pulls(state: DataFrame, pulls: DataFrame, snapshots: DataFrame) -> Dat
         "method",
         F.when(F.col("method") == "append", F.col("_min")).otherwise(F.col("_max")).alias("_ord"),
     )
+    # Time since a fixed moment, without a zone: a clock change must not reorder the pulls.
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    run_order = F.col("_ord.run_at").cast("timestamp_ntz") - start
     written = candidates.join(snapshots, ["series_code", "release_date"]).select(
         "series_code",
         "dates",
@@ -151,12 +154,11 @@ def apply_pulls(state: DataFrame, pulls: DataFrame, snapshots: DataFrame) -> Dat
         F.col("_ord.run_at").alias("loaded_at"),
         F.col("_ord.pull_id").alias("last_pull_id"),
         role_rank.alias("_rank"),
-        F.when(F.col("method") == "append", -F.unix_micros(F.col("_ord.run_at").cast("timestamp")))
-        .otherwise(F.unix_micros(F.col("_ord.run_at").cast("timestamp"))).alias("_t1"),
+        F.when(F.col("method") == "append", -run_order).otherwise(run_order).alias("_t1"),
         F.when(F.col("method") == "append", -F.col("_ord.pull_id")).otherwise(F.col("_ord.pull_id")).alias("_t2"),
     )
     kept_state = state.join(last_trunc, "series_code", "left_anti").select(
-        *REPLAY_COLUMNS, F.lit(1).alias("_rank"), F.lit(0).cast("long").alias("_t1"), F.lit(0).cast("long").alias("_t2")
+        *REPLAY_COLUMNS, F.lit(1).alias("_rank"), (start - start).alias("_t1"), F.lit(0).cast("long").alias("_t2")
     )
     rows = written.unionByName(kept_state)
     best = rows.groupBy("series_code", "dates").agg(

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 # Request parameters that are never treated as column filters.
 RESERVED_PARAMS = frozenset({"limit", "offset", "format"})
 
+_INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
+
 
 def _text_predicate(df: DataFrame, name: str, text: str) -> Column:
     """Rows whose value, rendered as text, equals ``text`` exactly.
@@ -29,7 +31,8 @@ def _text_predicate(df: DataFrame, name: str, text: str) -> Column:
             value = int(text)
         except ValueError:
             return F.lit(False)
-        return col == F.lit(value).cast(dtype) if str(value) == text else F.lit(False)
+        fits = -(1 << (_INTEGER_BITS[type(dtype)] - 1)) <= value < 1 << (_INTEGER_BITS[type(dtype)] - 1)
+        return col == F.lit(value).cast(dtype) if fits and str(value) == text else F.lit(False)
     if isinstance(dtype, T.BooleanType):
         return col == F.lit(text == "True") if text in ("True", "False") else F.lit(False)
     # Other types: compare Spark's own text rendering (not pushed down).
@@ -104,15 +107,16 @@ def top_rows(df: DataFrame, order: Sequence[Column | str], limit: int, position_
 
 
 def paginate(df: DataFrame, order: Sequence[Column | str], offset: object = 0, limit: object = None,
-             position_col: str = "position") -> DataFrame:
+             position_col: str = "position", deep: bool = False) -> DataFrame:
     """Rows ``[offset, offset + limit)`` in ``order``, with their 0-based place on the page.
 
     Negative or non-integer arguments raise ``ValueError``; ``limit=0`` or an offset past the end
-    gives no rows. Bounded pages are a top-k; unbounded or deep pages rank all rows in parallel with
-    :func:`with_positions` and filter on the rank.
+    gives no rows. A bounded page is a top-k, which keeps ``offset + limit`` rows per task. A page without
+    limit, or one that the caller calls ``deep``, ranks all rows in parallel with :func:`with_positions`,
+    which sorts and stores them when called.
     """
     off, lim = check_page_args(offset, limit)
-    if lim is not None and off + lim <= 100_000:
+    if lim is not None and not deep:
         page = top_rows(df, order, off + lim, "_rk_pos").where(F.col("_rk_pos") >= off)
     else:
         page = with_positions(df, order, "_rk_pos").where(F.col("_rk_pos") >= off)

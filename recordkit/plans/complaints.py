@@ -16,7 +16,6 @@ from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_times
 from recordkit.operators.aggregate import counts_with_distinct, ranked_counts
 from recordkit.operators.clean import COMPLAINT_REQUIRED, clean_complaints
 from recordkit.operators.model import majority_label_model
-from recordkit.operators.partitioning import spread_for_cpu
 from recordkit.operators.profile import distinct_surplus, min_max, missing_share, profile_columns, profile_shape
 from recordkit.operators.quality import run_checks
 from recordkit.operators.query import top_rows
@@ -34,7 +33,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table spread over all cores, for jobs that coerce every column of every row."""
-    return spread_for_cpu(_raw(spark, data_dir))
+    return _raw(spark, data_dir)
 
 
 def _year() -> F.Column:

@@ -7,6 +7,7 @@ the same across them and across reruns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ def clean_store_csv(spark: SparkSession, path: str, work_dir: str | None = None,
     Headers such as ``Leading Cause`` become ``leading_cause``; ``Year`` is read as a number and
     every other column as text ('NA' becomes null). Ids follow the files' line order.
     """
-    raw = read_csv(spark, path, schema=None)
+    raw = read_csv(spark, path, infer=False)
     names = [c.replace("\ufeff", "").strip().lower().replace(" ", "_") for c in raw.columns]
     text = raw.toDF(*names).select(
         *[(F.col(c).cast("long") if c == "year" else F.col(c).cast("string")).alias(c) for c in names]
@@ -81,8 +82,8 @@ def _stored(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[D
 def render_page(page: DataFrame, fmt: str | None, path: str) -> str:
     """Serialize a page: 'csv' (any case) as headed CSV, anything else as JSON lines with nulls kept."""
     if (fmt or "json").lower() == "csv":
-        return write_csv(page.coalesce(1), path)
-    return write_jsonl(page.coalesce(1), path)
+        return write_csv(page, path)
+    return write_jsonl(page, path)
 
 
 def query_records(spark: SparkSession, data_dir: str, filters: Mapping[str, object] | None = None,
@@ -99,7 +100,8 @@ def query_records(spark: SparkSession, data_dir: str, filters: Mapping[str, obje
     page = paginate(filter_equal_text(table, filters), [F.col("id")], offset, limit)
     page = page.select("id", "position", *[c for c in table.columns if c != "id"])
     kind = "csv" if (fmt or "").lower() == "csv" else "json"
-    render_page(page, kind, f"{root}/page-{kind}")
+    # A bounded page is one file; without a limit the files are written in parallel.
+    render_page(page if limit is None else page.coalesce(1), kind, f"{root}/page-{uuid.uuid4().hex[:12]}-{kind}")
     return page
 
 

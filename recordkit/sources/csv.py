@@ -15,14 +15,17 @@ DEFAULT_NULL_TOKENS = ("NA",)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+             null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS, infer: bool = True, multi_line: bool = True) -> DataFrame:
     """Read headed CSV with quoted fields; a missing path is an error.
 
-    With ``schema`` the file is read once with those types; without it types are inferred (one
-    extra pass). Fields equal to one of ``null_tokens`` become null in text columns.
+    With ``schema`` the file is read once with those types. Without it types are inferred (one extra
+    pass), or every column stays text as written when ``infer`` is off. Fields equal to the first of
+    ``null_tokens`` are missing in every column, also for inference; the others in text columns.
+    Files whose fields hold no line breaks can be read in several tasks each with ``multi_line`` off.
     """
-    reader = spark.read.options(header="true", quote='"', escape='"', multiLine="true", mode="PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    reader = spark.read.options(header="true", quote='"', escape='"', multiLine=multi_line, mode="PERMISSIVE")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
+    reader = reader.option("nullValue", null_tokens[0]) if null_tokens else reader
     df = reader.csv(path)
     if not null_tokens:
         return df

@@ -5,12 +5,16 @@ version folder first and only then repoints the catalog entry (``ALTER TABLE ...
 so a failed write leaves the previous version readable and intact. Appends go through
 ``insertInto``, whose job commit publishes all files of the batch at once.
 
+Versions are numbered, and a store that opens an existing root takes up the newest complete version of
+every table in it, so a later run goes on where an earlier one ended.
+
 The root must be storage every executor can reach (the cluster's shared checkpoint folder by
 default, see :func:`shared_work_dir`), never a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +40,27 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"recordkit_{uuid.uuid4().hex[:12]}"
+        self.database = database or f"recordkit_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
+        newest = {}
+        for path in sorted(self._glob("*/v-*/_SUCCESS")):
+            *_, name, version, _ = path.split("/")
+            newest[name] = f"{self.root}/{name}/{version}"
+        for name, location in newest.items():
+            self.attach(name, location)
+
+    def _glob(self, pattern: str) -> list[str]:
+        """Paths below the root, on whatever file system it is."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+        return [str(status.getPath()) for status in found or []]
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
     def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        last = max((int(path.rsplit("/v-", 1)[1]) for path in self._glob(f"{name}/v-*")), default=0)
+        return f"{self.root}/{name}/v-{last + 1:08d}"
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
