@@ -28,7 +28,7 @@ BINS = 1024
 # The estimate's standard error is below 0.018; pairs are dropped only four of them below the threshold.
 SLACK = 0.07
 # Documents of a bucket that all others in it are compared with first.
-HUBS = 8
+HUBS = 3
 
 _random = np.random.default_rng(11)
 _FACTORS = (_random.integers(0, 1 << 32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1))

@@ -13,6 +13,8 @@ BITS = 64
 # Eight counters of eight bits in one integer; over so many terms the highest stays clear of the sign.
 _LANES = 0x0101010101010101
 _BLOCK = 127
+# Stands for a missing id, below all others.
+_NO_ID = -(1 << 63)
 
 
 def fingerprint(text: Column, width: int = 3) -> Column:
@@ -101,8 +103,8 @@ def edit_probe(docs: DataFrame) -> DataFrame:
     next document is found within a range, or at the start of the next range.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("tie", F.xxhash64("text"))
-    rows = rows.withColumn("id", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("text"))
+    rows = rows.withColumn("tie", F.xxhash64("text"))
 
     order = rows.select("id", "tie", F.length("text").alias("n_chars")).distinct()
     order = stored(order.repartitionByRange("id", "tie").withColumn("range", F.spark_partition_id()))
@@ -112,20 +114,16 @@ def edit_probe(docs: DataFrame) -> DataFrame:
     own = order.withColumn("previous", F.lag(key).over(Window.partitionBy("range").orderBy("id", "tie")))
     own = own.join(small_side(stored(lasts)), "range").select("id", "tie", F.coalesce("previous", "before", "final").alias("to"))
 
-    texts = rows.withColumn("fingerprint", fingerprint(F.col("text"))).groupBy("id", "tie").agg(
-        F.first("text").alias("text"), F.first("fingerprint").alias("fingerprint"), F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
+    # Both uses of the texts need the same columns, so the texts are shuffled once for the two.
+    texts = rows.select("id", "tie", "text", fingerprint(F.col("text")).alias("fingerprint"))
     starts = texts.join(own, ["id", "tie"]).select(
         F.col("to.id").alias("id"), F.col("to.tie").alias("tie"),
         F.substring("text", F.lit(1), F.floor(F.col("to.n_chars") / 4).cast("int")).alias("start"),
         F.col("fingerprint").alias("next_fingerprint"),
-    )
+    ).dropDuplicates(["id", "tie"])
     n_chars = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 4)).cast("int")), "start")
-    return (
-        texts.join(starts, ["id", "tie"])
-        .select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited_text"), "fingerprint", "next_fingerprint", "copies")
-        .withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .drop("copies", "copy")
-    )
+    return texts.join(starts, ["id", "tie"]).select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), n_chars.cast("long").alias("n_chars"),
+        edited.alias("edited_text"), "fingerprint", "next_fingerprint",
+    ).withColumn("edited_fingerprint", fingerprint(F.col("edited_text")))
