@@ -24,7 +24,8 @@ _NEVER = 1 << 40
 _NO_MERGE = (_NEVER, -1)
 _SHORT = 200
 _CHARS_AT_ONCE = 1 << 20
-_KNOWN_PIECES = 400_000
+_KNOWN_PIECES = 150_000
+_ROWS_AT_ONCE = 500
 
 
 def default_vocabulary() -> str:
@@ -218,6 +219,13 @@ def codec_of(vocabulary: str) -> BytePairCodec:
     return BytePairCodec(vocabulary)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in smaller pieces, so that few results wait in memory at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.iloc[first : first + _ROWS_AT_ONCE]
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole text; a null text is taken as empty and has no tokens.
 
@@ -227,8 +235,8 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_of(vocabulary.value)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "token_ids": list(codec.encode(batch["text"]))})
+        for batch in _parts(batches):
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "token_ids": list(codec.encode(batch["text"]))})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(encode, "doc_id long, token_ids array<int>")
@@ -240,7 +248,7 @@ def decode_documents(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_of(vocabulary.value)
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [codec.decode(np.asarray(ids, np.int64)) for ids in batch["token_ids"]]
             yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=texts)
 
