@@ -5,8 +5,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +22,14 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same for texts of ASCII characters, which the standard library splits twice as fast.
+ASCII_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 _NEVER = 1 << 40
-_NO_MERGE = (_NEVER, -1)
-_SHORT = 200
+# Pieces of up to so many bytes are encoded together, longer ones each on their own.
+_SHORT = 64
+_WORDS_AT_ONCE = 4096
 _CHARS_AT_ONCE = 1 << 20
 _KNOWN_PIECES = 150_000
 _ROWS_AT_ONCE = 500
@@ -40,6 +47,14 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Places(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = place = len(self)
+        return place
+
+
 class BytePairCodec:
     """Encoder and decoder for one vocabulary file, given as its JSON text."""
 
@@ -63,7 +78,8 @@ class BytePairCodec:
                 self.rank[made], self.parts[made] = rank, (a, b)
         keys = np.array([a * self.size + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], np.array([r for r, _ in self.merges.values()], np.int64)[order]
+        self.pair_keys = keys[order]
+        self.pair_ranks, self.pair_made = np.array(list(self.merges.values()), np.int64)[order].T.copy()
 
         formed = np.flatnonzero(self.rank >= 0)
         own = self.rank[formed]
@@ -73,7 +89,8 @@ class BytePairCodec:
         self.reach: dict[bytes, int] = {}  # length of the longest token that begins with these three bytes
         for token in self.ids_of:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
-        self.byte_ids = [self.ids_of[bytes([b])] for b in range(256)]
+        self.byte_ids = np.array([self.ids_of[bytes([b])] for b in range(256)], np.int64)
+        self._plant()
 
         for text, i in self.special.items():
             self.bytes_of[i] = text.encode()
@@ -83,9 +100,29 @@ class BytePairCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = _Places()
         self.starts = self.counts = self.tokens = np.empty(0, np.int64)
 
+    def _plant(self) -> None:
+        """The tokens as a tree: node and next byte, sorted, with the node they lead to and its token or -1."""
+        leads, token_at = {}, [-1]
+        for token, i in self.ids_of.items():
+            node = 0
+            for byte in token:
+                node = leads.setdefault(node << 8 | byte, len(token_at))
+                if node == len(token_at):
+                    token_at.append(-1)
+            token_at[node] = i
+        keys, nodes = np.array(list(leads), np.int64), np.array(list(leads.values()), np.int64)
+        order = np.argsort(keys)
+        self.tree_keys, self.tree_nodes, self.token_at = keys[order], nodes[order], np.array(token_at, np.int64)
+
+    def _pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of merging each ``a`` with its ``b``; later than any rank if they never merge."""
+        key = a * self.size + b
+        at = np.searchsorted(self.pair_keys, key).clip(max=len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NEVER + 1), self.pair_made[at]
+
     def compatible(self, a: np.ndarray, b: np.ndarray, until_a: np.ndarray | int = _NEVER, until_b: np.ndarray | int = _NEVER) -> np.ndarray:
         """Whether merging the bytes of ``a`` and ``b`` side by side keeps the two tokens apart.
 
@@ -98,9 +135,7 @@ class BytePairCodec:
         apart, open_ = np.ones(len(a), bool), np.arange(len(a))
         while len(open_):
             x, y = a[open_], b[open_]
-            key = x * self.size + y
-            at = np.searchsorted(self.pair_keys, key).clip(max=len(self.pair_keys) - 1)
-            merged = np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NEVER + 1)
+            merged, _ = self._pairs(x, y)
             crossed = (merged < until_a[open_]) & (merged <= until_b[open_])
             apart[open_[crossed]] = False
             left_last = self.rank[x] > self.rank[y]
@@ -124,9 +159,7 @@ class BytePairCodec:
 
     def merge(self, piece: bytes) -> list[int]:
         """Exact merging: the pair of lowest rank first, the leftmost of equals."""
-        if len(piece) <= _SHORT:
-            return self._merge_short(piece)
-        tokens: list[int | None] = [self.byte_ids[b] for b in piece]
+        tokens: list[int | None] = self.byte_ids[list(piece)].tolist()
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         heap = [(*self.merges[pair], i, *pair) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in self.merges]
         heap = [(rank, i, made, a, b) for rank, made, i, a, b in heap]
@@ -145,35 +178,88 @@ class BytePairCodec:
                     heapq.heappush(heap, (rank, left, new, *pair))
         return [t for t in tokens if t is not None]
 
-    def _merge_short(self, piece: bytes) -> list[int]:
-        """As ``merge``, by looking through all ranks each time: less to keep up for a word of usual length."""
-        tokens, known = [self.byte_ids[b] for b in piece], self.merges.get
-        steps = [known(pair, _NO_MERGE) for pair in zip(tokens, tokens[1:])]
-        while steps and (best := min(steps)) is not _NO_MERGE:
-            i = steps.index(best)
-            tokens[i : i + 2] = [best[1]]
-            del steps[i]
-            if i:
-                steps[i - 1] = known((tokens[i - 1], tokens[i]), _NO_MERGE)
-            if i < len(steps):
-                steps[i] = known((tokens[i], tokens[i + 1]), _NO_MERGE)
-        return tokens
+    def _propose_all(self, line: np.ndarray, at: np.ndarray, ends: np.ndarray, out: np.ndarray) -> None:
+        """As ``_propose`` for all pieces ``line[at:end]`` side by side; a token goes where its first byte is."""
+        while len(at):
+            node, here, stop, token = np.zeros_like(at), at.copy(), at.copy(), np.full_like(at, -1)
+            going = np.arange(len(at))
+            while len(going):
+                key = node[going] << 8 | line[here[going]]
+                found = np.searchsorted(self.tree_keys, key).clip(max=len(self.tree_keys) - 1)
+                leads = self.tree_keys[found] == key
+                going, reached = going[leads], self.tree_nodes[found[leads]]
+                node[going] = reached
+                here[going] += 1
+                whole = self.token_at[reached] >= 0
+                token[going[whole]], stop[going[whole]] = self.token_at[reached[whole]], here[going[whole]]
+                going = going[here[going] < ends[going]]
+            out[at] = token
+            more = stop < ends
+            at, ends = stop[more], ends[more]
+
+    def _merge_all(self, line: np.ndarray, starts: np.ndarray, sizes: np.ndarray, out: np.ndarray) -> None:
+        """As ``merge`` for many pieces side by side: each step merges one pair in every piece."""
+        columns = np.arange(sizes.max(initial=0))
+        inside = columns < sizes[:, None]
+        slots = starts[:, None] + columns
+        tokens = np.where(inside, self.byte_ids[line[np.where(inside, slots, 0)]], -1)
+        ranks, made = self._pairs(tokens[:, :-1], tokens[:, 1:])
+        ranks[~inside[:, 1:]] = _NEVER + 1
+        open_ = np.arange(len(starts))
+        while len(open_) and ranks.shape[1]:
+            row, best = np.arange(len(open_)), ranks.argmin(axis=1)
+            ended = ranks[row, best] > _NEVER
+            if ended.any():
+                done = open_[ended]
+                out[slots[done][inside[done]]] = tokens[ended][inside[done]]
+                open_, tokens, ranks, made, best = (x[~ended] for x in (open_, tokens, ranks, made, best))
+                row = np.arange(len(open_))
+            tokens[row, best] = made[row, best]
+            shift = columns + (columns > best[:, None])
+            tokens = np.concatenate([tokens, np.full((len(row), 1), -1)], axis=1)[row[:, None], shift]
+            shift = columns[:-1] + (columns[:-1] >= best[:, None])
+            ranks = np.concatenate([ranks, np.full((len(row), 1), _NEVER + 1)], axis=1)[row[:, None], shift]
+            made = np.concatenate([made, np.full((len(row), 1), -1)], axis=1)[row[:, None], shift]
+            for left in (best - 1, best):
+                at = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
+                at = at[tokens[at, left[at] + 1] >= 0]
+                place = at, left[at]
+                ranks[place], made[place] = self._pairs(tokens[place], tokens[at, left[at] + 1])
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces together and keep their tokens."""
         raw = [p.encode("utf-8", "replace") for p in pieces]
-        found = [self._propose(p) for p in raw]
-        counts = np.array([len(f) for f in found], np.int64)
-        flat = np.fromiter((t for f in found for t in f), np.int64, counts.sum())
-        owner = np.repeat(np.arange(len(found)), counts)
+        line = np.frombuffer(b"".join(raw), np.uint8)
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        out = np.full(len(line), -1, np.int64)  # a piece's tokens in order, in as many places as it has bytes
+
+        short = sizes <= _SHORT
+        self._propose_all(line, starts[short], ends[short], out)
+        for i in np.flatnonzero(~short).tolist():
+            self._put(out, starts[i], ends[i], self._propose(raw[i]))
+
+        used = np.flatnonzero(out >= 0)
+        flat, owner = out[used], np.repeat(np.arange(len(raw)), sizes)[used]
         pair = np.flatnonzero(owner[1:] == owner[:-1])
-        for i in np.unique(owner[pair[~self.compatible(flat[pair], flat[pair + 1])]]).tolist():
-            found[i] = self.merge(raw[i])
-        counts = np.array([len(f) for f in found], np.int64)
-        flat = np.fromiter((t for f in found for t in f), np.int64, counts.sum())
-        self.index.update(zip(pieces, range(len(self.counts), len(self.counts) + len(pieces))))
+        wrong = np.unique(owner[pair[~self.compatible(flat[pair], flat[pair + 1])]])
+        for i in wrong[~short[wrong]].tolist():
+            self._put(out, starts[i], ends[i], self.merge(raw[i]))
+        wrong = wrong[short[wrong]]
+        wrong = wrong[np.argsort(sizes[wrong], kind="stable")]
+        for first in range(0, len(wrong), _WORDS_AT_ONCE):
+            some = wrong[first : first + _WORDS_AT_ONCE]
+            self._merge_all(line, starts[some], sizes[some], out)
+
+        counts = np.diff(np.concatenate([[0], np.cumsum(out >= 0)])[np.concatenate([[0], ends])])
         self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(counts) - counts])
-        self.counts, self.tokens = np.concatenate([self.counts, counts]), np.concatenate([self.tokens, flat])
+        self.counts, self.tokens = np.concatenate([self.counts, counts]), np.concatenate([self.tokens, out[out >= 0]])
+
+    @staticmethod
+    def _put(out: np.ndarray, start: int, end: int, tokens: list[int]) -> None:
+        out[start:end] = -1
+        out[start : start + len(tokens)] = tokens
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of every text, in order."""
@@ -189,24 +275,27 @@ class BytePairCodec:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.index) > _KNOWN_PIECES:
             self._forget()
-        parts = [self.split_special.split(t) if self.split_special else [t] for t in texts]
-        pieces = [[p if i % 2 else PIECES.findall(p) for i, p in enumerate(part)] for part in parts]
-        new = {p for part in pieces for run in part[::2] for p in run} - self.index.keys()
-        if new:
-            self._learn(sorted(new))
-        for part in pieces:
-            runs = [np.array([self.special[p]]) if i % 2 else self._look_up(p) for i, p in enumerate(part)]
+        known, look_up = len(self.index), self.index.__getitem__
+        places = [
+            [np.array([-1 - self.special[part]]) if i % 2 else np.fromiter(map(look_up, _split(part)), np.int64)
+             for i, part in enumerate(self.split_special.split(text) if self.split_special else [text])]
+            for text in texts
+        ]
+        if len(self.index) > known:
+            self._learn(list(islice(self.index, known, None)))
+        for parts in places:
+            runs = [-1 - p if i % 2 else _gather(self.tokens, self.starts[p], self.counts[p]) for i, p in enumerate(parts)]
             yield (runs[0] if len(runs) == 1 else np.concatenate(runs)).astype(np.int32)
 
-    def _look_up(self, pieces: list[str]) -> np.ndarray:
-        places = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
-        return _gather(self.tokens, self.starts[places], self.counts[places])
-
     def decode(self, ids: np.ndarray) -> str:
         """Text of the tokens' bytes; bytes that are not UTF-8 become U+FFFD."""
         return _gather(self.all_bytes, self.offsets[ids], self.lengths[ids]).tobytes().decode("utf-8", "replace")
 
 
+def _split(text: str) -> list[str]:
+    return (ASCII_PIECES if text.isascii() else PIECES).findall(text)
+
+
 def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + count]``, one after the other."""
     ends = np.cumsum(counts)

@@ -36,11 +36,11 @@ def test_tokens_equal_the_library(codec, library):
         assert codec.decode(ids) == library.decode(encoding.ids, skip_special_tokens=False) == text
 
 
-def test_short_and_long_merging_agree(codec):
+def test_merging_side_by_side_and_alone_agree(codec):
     rng = random.Random(5)
-    for _ in range(300):
-        piece = "".join(rng.choices("aeinorst", k=30)).encode()
-        assert codec.merge(piece + b"#" * 300)[: len(short := codec.merge(piece))] == short
+    pieces = ["".join(rng.choices("aeinorst", k=rng.randint(1, 64))) for _ in range(3000)]
+    for piece, ids in zip(pieces, codec.encode(pieces)):
+        assert ids.tolist() == codec.merge(piece.encode())
 
 
 def test_documents_round_trip(spark):
