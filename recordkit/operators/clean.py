@@ -36,6 +36,9 @@ COMPLAINT_REQUIRED = [
     "arrest_id",
 ]
 
+# Rows of a file that share one offset when rows are numbered.
+STRETCH_ROWS = 1 << 20
+
 # How each coerced complaint column is typed; every other column passes through unchanged.
 COMPLAINT_TYPES = {
     "complaint_year_number": "number",
@@ -97,17 +100,16 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def ordinal_row_id(df: DataFrame, id_col: str = "id", broadcast_files: int = 200_000) -> DataFrame:
+def ordinal_row_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Add a dense 0-based id in source order: files by path, then row position within each file.
 
     ``df`` must be a direct file read. Rows are numbered where they are read and never moved to one
     task: Parquet exposes each row's position in its file (``_metadata.row_index``); other file
     sources (CSV, JSON) are numbered by their read order within each file block
     (``_metadata.file_block_start``), since a block is read by one task from start to end. One small
-    aggregate counts rows per file or block, a running sum over that table gives each one's offset,
-    and the offsets are joined back. The offset table has one row per file or block, so it is
-    broadcast when the file count (known from the file listing) is below ``broadcast_files``. Ids do
-    not depend on partitioning and repeat exactly on every rerun over the same files.
+    aggregate counts rows per stretch of a file, a running sum over that table gives each stretch's
+    offset, and the offsets are joined back on file and stretch, so a large file is never gathered in
+    one task. Ids do not depend on partitioning and repeat exactly on every rerun over the same files.
     """
     base = df.drop(id_col) if id_col in df.columns else df
     meta = df.select("_metadata.*").columns
@@ -124,17 +126,16 @@ def ordinal_row_id(df: DataFrame, id_col: str = "id", broadcast_files: int = 200
         # Within a task a block's rows are contiguous and in file order, so their position in the
         # block is the distance from the block's first read id.
         first = src.groupBy("_rk_file", "_rk_block").agg(F.min("_rk_mid").alias("_rk_first"))
-        src = src.join(F.broadcast(first) if len(df.inputFiles()) <= broadcast_files else first,
-                       ["_rk_file", "_rk_block"]).withColumn("_rk_row", F.col("_rk_mid") - F.col("_rk_first"))
-    per_unit = src.groupBy("_rk_file", "_rk_block").agg(F.count(F.lit(1)).alias("_rk_n"))
-    # One row per input file or block: a global running sum here is cheap and bounded by that count.
-    before = Window.orderBy("_rk_file", "_rk_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_unit.select(
-        "_rk_file", "_rk_block", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset")
+        src = src.join(first, ["_rk_file", "_rk_block"]).withColumn("_rk_row", F.col("_rk_mid") - F.col("_rk_first"))
+    stretch = ["_rk_file", "_rk_block", "_rk_stretch"]
+    src = src.withColumn("_rk_stretch", F.floor(F.col("_rk_row") / STRETCH_ROWS))
+    counts = src.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_rk_n"))
+    # One row per stretch of a million rows: a global running sum here is cheap.
+    before = Window.orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *stretch, (F.coalesce(F.sum("_rk_n").over(before), F.lit(0)) - F.col("_rk_stretch") * STRETCH_ROWS).alias("_rk_offset")
     )
-    if len(df.inputFiles()) <= broadcast_files:
-        offsets = F.broadcast(offsets)
-    return src.join(offsets, ["_rk_file", "_rk_block"]).select(
+    return src.join(offsets, stretch).select(
         *[F.col(f"`{c}`") for c in base.columns], (F.col("_rk_offset") + F.col("_rk_row")).alias(id_col)
     )
 

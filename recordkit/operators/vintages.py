@@ -16,8 +16,6 @@ from recordkit.functions import DECIMAL_NUMBER, lenient_number, strip_ws
 from recordkit.operators.clean import normalize_headers
 
 KEY = ["series_code", "dates"]
-# Largest release catalog that is broadcast to range joins; catalogs hold one row per release.
-CATALOG_BROADCAST_ROWS = 1_000_000
 
 
 def label(c: Column | str) -> Column:
@@ -100,28 +98,18 @@ def release_as_of(releases: DataFrame, pull_date: object) -> date:
     return chosen
 
 
-def release_intervals(releases: DataFrame) -> DataFrame:
-    """Each release with the day the next one starts (null for the latest)."""
-    # The catalog has one row per release, so ordering it in one task is cheap.
-    w = Window.orderBy("release_date")
-    return releases.select("release_date", F.lead("release_date").over(w).alias("_next_release"))
-
-
-def resolve_as_of(df: DataFrame, day: Column, releases: DataFrame, catalog_rows: int | None = None) -> DataFrame:
+def resolve_as_of(df: DataFrame, day: Column, releases: DataFrame) -> DataFrame:
     """Add ``release_date``: the release current on ``day`` for every row (null before the first).
 
-    A range join against the release intervals; the catalog side is broadcast when its row count
-    is within :data:`CATALOG_BROADCAST_ROWS`, otherwise the planner picks the join.
+    Each distinct day is given its release first; the rows then join on equal days.
     """
-    intervals = release_intervals(releases)
-    n = catalog_rows if catalog_rows is not None else releases.count()
-    if n <= CATALOG_BROADCAST_ROWS:
-        intervals = F.broadcast(intervals)
     src = df.withColumn("_day", day)
-    cond = (src["_day"] >= intervals["release_date"]) & (
-        intervals["_next_release"].isNull() | (src["_day"] < intervals["_next_release"])
-    )
-    return src.join(intervals, cond, "left").drop("_day", "_next_release")
+    days = src.where("_day is not null").select("_day", F.lit(None).cast("date").alias("release_date")).distinct()
+    known = days.union(releases.select(F.col("release_date").alias("_day"), "release_date"))
+    # One row per calendar day and release, so ordering them in one task is cheap.
+    so_far = Window.orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    current = known.select("_day", F.max("release_date").over(so_far).alias("release_date")).distinct()
+    return src.join(current, "_day", "left").drop("_day")
 
 
 def vintage_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -152,18 +140,18 @@ def diff_consecutive(norm: DataFrame, checks: DataFrame, releases: DataFrame) ->
         F.col("release_date").alias("new_release"), F.lag("release_date").over(w).alias("old_release")
     ).where(F.col("old_release").isNotNull())
     lines = norm.dropDuplicates(["series_code", "release_date", "dates", "cpi"])
-    new_side = lines.join(F.broadcast(pairs), lines["release_date"] == pairs["new_release"]).select(
+    new_side = lines.join(pairs, lines["release_date"] == pairs["new_release"]).select(
         "series_code", "old_release", "new_release", "dates", F.col("cpi").alias("new_cpi"), F.lit(True).alias("_in_new")
     )
-    old_side = lines.join(F.broadcast(pairs), lines["release_date"] == pairs["old_release"]).select(
+    old_side = lines.join(pairs, lines["release_date"] == pairs["old_release"]).select(
         "series_code", "old_release", "new_release", "dates", F.col("cpi").alias("old_cpi"), F.lit(True).alias("_in_old")
     )
     pair_keys = ["series_code", "old_release", "new_release"]
     joined = old_side.join(new_side, [*pair_keys, "dates"], "full_outer")
     fail = failing_series(checks)
     bad_pairs = (
-        fail.join(F.broadcast(pairs), fail["release_date"] == pairs["new_release"]).select(*pair_keys)
-        .unionByName(fail.join(F.broadcast(pairs), fail["release_date"] == pairs["old_release"]).select(*pair_keys))
+        fail.join(pairs, fail["release_date"] == pairs["new_release"]).select(*pair_keys)
+        .unionByName(fail.join(pairs, fail["release_date"] == pairs["old_release"]).select(*pair_keys))
     )
     kept = joined.join(bad_pairs, pair_keys, "left_anti")
     status = (
@@ -180,13 +168,16 @@ def diff_consecutive(norm: DataFrame, checks: DataFrame, releases: DataFrame) ->
 
 def revision_counts(norm: DataFrame) -> DataFrame:
     """Per series month: releases carrying it, distinct values (null one value), first and last
-    release and the value in each (smallest non-null when a release holds several)."""
+    release and the value in each (smallest non-null when a release holds several).
+
+    A month's sets hold at most its releases and their values, so they are counted in one pass.
+    """
     lines = norm.dropDuplicates(["series_code", "release_date", "dates", "cpi"])
     first_pick = F.struct(F.col("release_date"), F.col("cpi").isNull(), F.col("cpi"))
     last_pick = F.struct(F.col("release_date"), F.col("cpi").isNotNull(), -F.col("cpi"))
     return lines.groupBy(*KEY).agg(
-        F.count_distinct("release_date").cast("int").alias("releases"),
-        (F.count_distinct("cpi") + F.max(F.col("cpi").isNull().cast("int"))).cast("int").alias("distinct_values"),
+        F.size(F.collect_set("release_date")).alias("releases"),
+        (F.size(F.collect_set("cpi")) + F.max(F.col("cpi").isNull().cast("int"))).alias("distinct_values"),
         F.min("release_date").alias("first_release"),
         F.max("release_date").alias("last_release"),
         F.min_by("cpi", first_pick).alias("first_cpi"),
@@ -204,3 +195,40 @@ def release_row_counts(lines: DataFrame) -> DataFrame:
         F.min(present).alias("first_month"),
         F.max(present).alias("last_month"),
     )
+
+
+def catalog_check(lines: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
+    """Releases of each named catalog that have no lines, and lines whose release it lacks.
+
+    One row per catalog and release found in either: ``status`` is 'ok', 'no_lines' or 'not_in_catalog',
+    with the release's lines and distinct series.
+    """
+    per_series = lines.groupBy("release_date", "series_code").agg(F.count(F.lit(1)).alias("_n"))
+    found = per_series.groupBy("release_date").agg(F.sum("_n").alias("line_count"), F.count("series_code").alias("series_count"))
+    found = found.withColumn("catalog", F.explode(F.array(*[F.lit(name) for name in catalogs])))
+    listed = None
+    for name, releases in catalogs.items():
+        one = releases.select(F.lit(name).alias("catalog"), "release_date").distinct()
+        listed = one if listed is None else listed.union(one)
+    both = listed.withColumn("_listed", F.lit(True)).join(found, ["catalog", "release_date"], "full_outer")
+    status = F.when(F.col("_listed").isNull(), "not_in_catalog").when(F.col("line_count").isNull(), "no_lines").otherwise("ok")
+    return both.select(
+        "catalog", "release_date", status.alias("status"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("line_count", "series_count")]
+    )
+
+
+def yearly_change(table: DataFrame) -> DataFrame:
+    """Every series month with the value one year earlier and the percent change since.
+
+    ``table`` has one row per (``series_code``, ``dates``). The earlier value is null where that month is
+    absent or ``dates`` is no month; the change also where the earlier value is 0.
+    """
+    month = F.col("dates").rlike("^[0-9]{4}:(0[1-9]|1[0-2])$")
+    parts = table.withColumns({
+        "_year": F.when(month, F.substring("dates", 1, 4).cast("int")),
+        "_month": F.when(month, F.substring("dates", 6, 2)),
+    })
+    year_before = Window.partitionBy("series_code", "_month").orderBy("_year").rangeBetween(-1, -1)
+    base = parts.withColumn("base_cpi", F.when(F.col("_year").isNotNull(), F.first("cpi").over(year_before)))
+    change = F.when(F.col("base_cpi") != 0, 100 * (F.col("cpi") - F.col("base_cpi")) / F.col("base_cpi"))
+    return base.select("series_code", "dates", "cpi", "base_cpi", change.alias("yearly_change"))

@@ -21,7 +21,15 @@ from recordkit.operators.quality import run_checks
 from recordkit.operators.query import top_rows
 from recordkit.operators.sketch import approx_distinct, heavy_hitters
 from recordkit.plans import _sql
-from recordkit.sources import TableStore, read_jsonl_export, read_table, require_columns, shared_work_dir, write_jsonl
+from recordkit.sources import (
+    TableStore,
+    read_jsonl_export,
+    read_table,
+    require_columns,
+    shared_work_dir,
+    store_csv_files,
+    write_jsonl,
+)
 
 TABLE = "complaint_records"
 LAW_CATEGORIES = ("FELONY", "MISDEMEANOR", "VIOLATION")
@@ -31,11 +39,6 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def _raw_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table spread over all cores, for jobs that coerce every column of every row."""
-    return _raw(spark, data_dir)
-
-
 def _year() -> F.Column:
     return lenient_number(F.col("complaint_year_number"), SCIENTIFIC_NUMBER)
 
@@ -54,9 +57,15 @@ def ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> D
     return _store(spark, work_dir).replace("complaints", raw)
 
 
+def ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the records of all published complaint CSV files, whatever their headers' spelling and order."""
+    files = read_table(spark, data_dir, "complaint_files").select("file_id", "content")
+    return store_csv_files(_store(spark, work_dir), "complaints", files, COMPLAINT_REQUIRED)
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint row with typed year, month, precinct and create date; bad values become null."""
-    return clean_complaints(_raw_spread(spark, data_dir))
+    return clean_complaints(_raw(spark, data_dir))
 
 
 def check_listing_args(year: object, limit: object) -> tuple[int | None, int]:
@@ -111,7 +120,7 @@ def year_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema, range and reconciliation checks on the cleaned table, one aggregate pass."""
-    df = clean_complaints(_raw_spread(spark, data_dir))
+    df = clean_complaints(_raw(spark, data_dir))
     return run_checks(
         df,
         required_columns=["bias_motive_description", "complaint_year_number"],
@@ -134,7 +143,7 @@ def profile_shape_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and non-null count of every column, raw and cleaned."""
-    raw = _raw_spread(spark, data_dir)
+    raw = _raw(spark, data_dir)
     return profile_columns(raw, "raw").unionByName(profile_columns(clean_complaints(raw), "clean"))
 
 
@@ -191,7 +200,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str, work_dir: str | None
     coercions inside the filter), and a lost executor's share is recomputed from the scan. Both
     outputs are filters of the same judged rows, so valid plus invalid equals the input.
     """
-    raw = _raw_spread(spark, data_dir)
+    raw = _raw(spark, data_dir)
     cols = raw.columns
     coerced = {
         "complaint_year_number": _year(),
@@ -244,7 +253,7 @@ def id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the cleaned table as JSON lines (null members kept) and read it back typed."""
-    cleaned = clean_complaints(_raw_spread(spark, data_dir))
+    cleaned = clean_complaints(_raw(spark, data_dir))
     path = write_jsonl(cleaned, f"{work_dir or shared_work_dir(spark, 'complaints-export')}/jsonl")
     return read_jsonl_export(spark, path, cleaned.schema)
 
@@ -313,7 +322,7 @@ def late_rows_by_year(spark: SparkSession, data_dir: str, late_after_days: int =
     created = lenient_timestamp(F.col("record_create_date"))
     lag = F.datediff(F.to_date("extracted_at"), F.to_date(created))
     return (
-        _raw_spread(spark, data_dir)
+        _raw(spark, data_dir)
         .groupBy(_year().alias("complaint_year"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),

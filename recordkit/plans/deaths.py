@@ -13,26 +13,38 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.functions import PLAIN_DECIMAL, UNSIGNED_DIGITS, lenient_number, normalize_sex, strip_ws
+from recordkit.functions import INTEGER_LITERAL, PLAIN_DECIMAL, UNSIGNED_DIGITS, lenient_number, normalize_sex, strip_ws
 from recordkit.operators.aggregate import top_per_group
 from recordkit.operators.clean import normalize_category, ordinal_row_id, trim_strings
 from recordkit.operators.profile import infer_text_types
-from recordkit.operators.query import filter_equal_text, lookup_by_id, paginate
+from recordkit.operators.query import filter_equal_text, lookup_by_id, paginate, with_positions
 from recordkit.operators.sketch import approx_quantiles
 from recordkit.plans import _sql
 from recordkit.sources import (
     TableStore,
+    csv_record,
     read_csv,
     read_csv_export,
     read_jsonl_export,
     read_table,
     shared_work_dir,
+    store_csv_files,
     write_csv,
     write_jsonl,
 )
 
 TABLE = "death_causes"
 STORED = "death_records"
+COLUMNS = [
+    "area_code",
+    "year",
+    "leading_cause",
+    "sex",
+    "race_ethnicity",
+    "deaths",
+    "death_rate",
+    "age_adjusted_death_rate",
+]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +86,25 @@ def clean_store_csv(spark: SparkSession, path: str, work_dir: str | None = None,
     return store.replace(STORED, cleaned.sortWithinPartitions("id"))
 
 
+def ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the records of all delivered CSV files cleaned and numbered by file, then place in the file.
+
+    Fields lose outer white space; empty ones and 'NA' are null. ``year`` becomes an integer, all other
+    columns stay text with their zeros.
+    """
+
+    def cleaned(records: DataFrame) -> DataFrame:
+        text = {c: strip_ws(F.col(c)) for c in COLUMNS}
+        text = {c: F.when(~t.isin("", "NA"), t) for c, t in text.items()}
+        text["year"] = lenient_number(text["year"], INTEGER_LITERAL, "long")
+        numbered = with_positions(records.withColumns(text), ["file_id", "record_number"], "id")
+        return normalize_category(numbered, "sex").select(*COLUMNS, "id")
+
+    files = read_table(spark, data_dir, "death_cause_files").select("file_id", "content")
+    store = TableStore(spark, work_dir or shared_work_dir(spark, "deaths"))
+    return store_csv_files(store, STORED, files, COLUMNS, cleaned)
+
+
 def _stored(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, str]:
     root = work_dir or shared_work_dir(spark, "deaths")
     return clean_store(spark, data_dir, store=TableStore(spark, root)), root
@@ -105,6 +136,23 @@ def query_records(spark: SparkSession, data_dir: str, filters: Mapping[str, obje
     return page
 
 
+def query_records_csv(spark: SparkSession, data_dir: str, filters: Mapping[str, object] | None = None,
+                      work_dir: str | None = None) -> DataFrame:
+    """All cleaned records matching the filters (by default sex 'Female') as the lines of one CSV page.
+
+    Position 0 is the header; records follow in id order. The page is also written as text files, which
+    make the whole page when read in the order of their names.
+    """
+    table, root = _stored(spark, data_dir, work_dir)
+    names = [*COLUMNS, "id"]
+    page = paginate(filter_equal_text(table, {"sex": "Female"} if filters is None else filters), [F.col("id")])
+    records = page.select(F.col("position") + 1, "id", csv_record(*[F.col(c) for c in names]))
+    header = spark.range(1).select(F.col("id").alias("position"), F.lit(None).cast("long").alias("id"), F.lit(",".join(names)).alias("csv_record"))
+    lines = header.union(records)
+    lines.orderBy("position").select("csv_record").write.text(f"{root}/page-{uuid.uuid4().hex[:12]}-csv")
+    return lines
+
+
 def record_by_id(spark: SparkSession, data_dir: str, record_id: int = 100, work_dir: str | None = None) -> DataFrame:
     """The cleaned record with the given id as a one-row table (empty when absent)."""
     table, _ = _stored(spark, data_dir, work_dir)

@@ -16,12 +16,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.functions import timestamp_ntz_literal
+from recordkit.functions import DECIMAL_NUMBER, lenient_number, strip_ws, timestamp_ntz_literal
 from recordkit.operators.aggregate import top_per_group
 from recordkit.operators.clean import stamp_lineage
 from recordkit.operators.loads import (
     COLUMNS,
     LOADERS,
+    METHODS,
     REPLAY_COLUMNS,
     REPLAY_DDL,
     TARGET_DDL,
@@ -34,6 +35,7 @@ from recordkit.operators.loads import (
 )
 from recordkit.operators.query import with_positions
 from recordkit.operators.vintages import (
+    catalog_check,
     diff_consecutive,
     failing_series,
     key_check,
@@ -45,9 +47,10 @@ from recordkit.operators.vintages import (
     resolve_as_of,
     revision_counts,
     vintage_diff,
+    yearly_change,
 )
 from recordkit.plans import _sql
-from recordkit.sources import TableStore, read_table, shared_work_dir
+from recordkit.sources import TableStore, read_table, shared_work_dir, store_csv_files
 
 TARGETS = ("index_append", "index_trunc", "index_inc")
 INITIAL_PULL = "2024-01-15"
@@ -65,6 +68,7 @@ class IndexSource:
         self.releases = releases
         self.norm = normalize_lines(lines)
         self.checks = key_check(self.norm)
+        self._checked: dict[object, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> IndexSource:
@@ -86,14 +90,19 @@ class IndexSource:
     def release_lines(self, release_date: object) -> DataFrame:
         return self.norm.where(F.col("release_date") == F.lit(release_date))
 
+    def release_checks(self, release_date: object) -> DataFrame:
+        """Key checks of one release, from its own lines only; checkpointed, as loads consult them twice."""
+        if release_date not in self._checked:
+            self._checked[release_date] = key_check(self.release_lines(release_date)).checkpoint()
+        return self._checked[release_date]
+
     def snapshot(self, release_date: object) -> DataFrame:
         """Passing series of one release, exact repeats once: ``series_code, dates, cpi``."""
         lines = self.release_lines(release_date)
-        checks = self.checks.where(F.col("release_date") == F.lit(release_date))
-        return passing_snapshots(lines, checks).select("series_code", "dates", "cpi")
+        return passing_snapshots(lines, self.release_checks(release_date)).select("series_code", "dates", "cpi")
 
     def failing(self, release_date: object) -> DataFrame:
-        return failing_series(self.checks.where(F.col("release_date") == F.lit(release_date)))
+        return failing_series(self.release_checks(release_date))
 
 
 @dataclass
@@ -185,7 +194,6 @@ class IndexLoader:
 
 def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
     source = IndexSource.from_dir(spark, data_dir)
-    source.materialize_checks()
     return IndexLoader(source, TableStore(spark, work_dir or shared_work_dir(spark, "index")))
 
 
@@ -213,7 +221,12 @@ def initialize(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Create and reset the three targets to the release current at 2024-01-15; all rows, tagged."""
     loader = _initialized(spark, data_dir, work_dir)
     loader.flush_reports()
-    frames = [loader.store.read(t).select(F.lit(t).alias("table_name"), *COLUMNS) for t in TARGETS]
+    return _tagged(loader.store)
+
+
+def _tagged(store: TableStore) -> DataFrame:
+    """The rows of the three targets with the name of their table."""
+    frames = [store.read(t).select(F.lit(t).alias("table_name"), *COLUMNS) for t in TARGETS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -367,6 +380,58 @@ def release_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change of every series month against the same month a year earlier, at latest values."""
+    return yearly_change(release_stream_final(spark, data_dir))
+
+
+def release_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases without lines and lines without a release, for the current and the proposed catalog."""
+    catalogs = {name: read_table(spark, data_dir, table) for name, table in
+                (("current", "index_releases"), ("draft", "index_catalog_draft"))}
+    return catalog_check(read_table(spark, data_dir, "index_vintages"), catalogs)
+
+
+def ingest_release_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the lines of all delivered release files, dated by the catalog through their file name.
+
+    Files whose name the catalog lacks are listed in ``index_files_not_in_catalog`` and not stored.
+    """
+    files = read_table(spark, data_dir, "index_release_files")
+    catalog = read_table(spark, data_dir, "index_releases").groupBy("file_name").agg(F.max("release_date").alias("release_date"))
+    store = TableStore(spark, work_dir or shared_work_dir(spark, "index"))
+
+    def dated(records: DataFrame) -> DataFrame:
+        dates = strip_ws(F.col("date"))
+        return records.join(catalog, "file_name").select(
+            "file_id", "record_number", "series_code", "release_date",
+            F.when(dates != "", dates).alias("dates"), lenient_number(F.col("cpi"), DECIMAL_NUMBER).alias("cpi"),
+        )
+
+    lines = store_csv_files(store, "index_release_lines", files, ["date", "cpi"], dated)
+    store.replace("index_files_not_in_catalog", files.drop("content").join(catalog, "file_name", "left_anti"))
+    return lines
+
+
+def load_all_releases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Initialize the three tables with the first release, then load every later one into them.
+
+    Every release is a run of its own, which opens the tables as the run before it stored them.
+    """
+    root = work_dir or shared_work_dir(spark, "index")
+    releases = read_table(spark, data_dir, "index_releases").select("release_date", "published_at")
+    # The catalog has one row per release, and each release is one load.
+    for n, (release_date, published_at) in enumerate(releases.orderBy("release_date").collect()):
+        loader = _loader(spark, data_dir, root)
+        if n == 0:
+            loader.initialize(release_date, published_at)
+        else:
+            for table, method in zip(TARGETS, METHODS):
+                loader.load(table, method, release_date, published_at)
+        loader.flush_reports()
+    return _tagged(TableStore(spark, root))
+
+
 def new_keys_candidates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows of the 2025-02-01 release (passing series) whose month is not yet in the initialized table."""
     loader = _initialized(spark, data_dir, work_dir, ("index_append",))

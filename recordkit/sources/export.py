@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,16 @@ CSV_WRITE_OPTIONS = {
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
+def csv_record(*columns: Column) -> Column:
+    """One CSV record: fields are quoted only where needed, null and empty text are both nothing."""
+
+    def field(column: Column) -> Column:
+        text = F.coalesce(column.cast("string"), F.lit(""))
+        return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write headed CSV part files (no index column) to a new folder ``path``."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
