@@ -51,9 +51,9 @@ def test_top_causes_limits_groups_before_shuffle(spark, sf001, no_aqe):
     assert "WindowGroupLimit" in _plan(deaths.top_causes_per_year(spark, sf001))
 
 
-def test_catalog_is_broadcast_into_range_join(spark, sf001, no_aqe):
+def test_pulls_find_their_release_by_equal_days(spark, sf001, no_aqe):
     text = _plan(index.pulls_resolve_vintage(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in text and "BroadcastExchange" in text
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
 @pytest.mark.parametrize(
