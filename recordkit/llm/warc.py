@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordkit.llm.storage import small_side, stored
+
 _VERSION = b"WARC/1.1\r\n"
 _BETWEEN = b"\r\n\r\n"
 CHUNK = 1 << 20
@@ -42,14 +44,20 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, smallest_rev
     equal payloads of at least ``smallest_revisit`` bytes the one of the smallest id is the response
     and the others are revisits of it, without a payload of their own; a repeated row revisits its
     first copy, and a null id comes after all others. Payloads over ``chunk`` bytes continue in
-    segment records. Rows are spread by page, not by payload, so many equal pages do not meet in a task.
+    segment records. What is a copy of what is settled on digests alone, so payloads are only moved where
+    a page's row is repeated, and many equal pages never meet in a task.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload")).withColumn("place", F.coalesce("page_id", F.lit((1 << 63) - 1)))
-    first = rows.where(F.length("payload") >= smallest_revisit).groupBy("sha1").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    plan = rows.select("place", "sha1").distinct().join(first.where("n > 1").drop("n"), "sha1", "left")
-    copy = F.row_number().over(Window.partitionBy("place", "sha1").orderBy("url"))
-    planned = rows.join(plan, ["place", "sha1"]).withColumn("copy", copy)
+    rows = rows.withColumn("size", F.length("payload"))
+    same = stored(rows.groupBy("place", "sha1").agg(F.count("*").alias("rows"), F.first("size").alias("size")))
+    first = same.where(F.col("size") >= smallest_revisit).groupBy("sha1").agg(F.min("place").alias("first"), F.sum("rows").alias("n"))
+    copies = stored(same.drop("size").join(first.where("n > 1").drop("n"), "sha1", "left").where("first is not null or rows > 1"))
+    single = rows.join(small_side(copies), ["place", "sha1"], "left").where("coalesce(rows, 1) = 1").withColumn("copy", F.lit(1))
+    repeated = rows.join(small_side(copies.where("rows > 1")), ["place", "sha1"])
+    repeated = repeated.withColumn("copy", F.row_number().over(Window.partitionBy("place", "sha1").orderBy("url")))
+    planned = single.unionByName(repeated).withColumn("revisit", F.expr("first is not null and (place <> first or copy > 1)"))
+    planned = planned.withColumn("payload", F.when(~F.col("revisit"), F.col("payload")))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
@@ -71,21 +79,20 @@ def _records(page, chunk: int) -> Iterator[bytes]:
     def name(place: int, copy: int) -> str:
         return f"<urn:page:{'' if place == (1 << 63) - 1 else place}:{page.sha1}:{copy}>"
 
-    revisit = not pd.isna(page.first) and (page.place != page.first or page.copy > 1)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page.payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page.size}\r\n\r\n".encode()
     own = name(page.place, page.copy)
     headers = {
-        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Type": "revisit" if page.revisit else "response",
         "WARC-Record-ID": own,
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": quote(page.url or "urn:unknown", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": "sha1:" + payload_digest(bytes.fromhex(page.sha1)),
         "Content-Type": "application/http; msgtype=response",
     }
-    if revisit:
+    if page.revisit:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         headers["WARC-Refers-To"] = name(int(page.first), 1)
-    segments = [b""] if revisit else chunks_of(page.payload, chunk)
+    segments = [b""] if page.revisit else chunks_of(page.payload, chunk)
     for number, segment in enumerate(segments, 1):
         if number > 1:
             headers = {"WARC-Type": "continuation", "WARC-Record-ID": f"{own[:-1]}:{number}>", "WARC-Date": headers["WARC-Date"], "WARC-Segment-Origin-ID": own}
