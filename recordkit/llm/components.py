@@ -19,17 +19,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbourhood, so long chains shrink in a logarithmic number of steps and hubs only ever meet a
     minimum, which is combined before the shuffle.
     """
-    state = None
     links = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     while True:
         links = stored(links)
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        if _are_stars(links):
             return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
-        state = now
         links = _to_lower_neighbours(_to_higher_neighbours(links))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id is tied either to one lower id or only to higher ones."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("high").alias("id"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+        F.struct(F.col("low").alias("id"), F.lit(0).alias("below"), F.lit(1).alias("above")),
+    )).alias("end")).select("end.*")
+    counts = ends.groupBy("id").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return counts.where("below > 1 or (below = 1 and above = 1)").isEmpty()
+
+
 def _to_higher_neighbours(links: DataFrame) -> DataFrame:
     """Tie the neighbours above each id to the smallest id among it and all its neighbours."""
     both = links.select(F.col("high").alias("id"), F.col("low").alias("other")).union(links.select("low", "high"))
