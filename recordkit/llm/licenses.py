@@ -1,94 +1,171 @@
-"""Licence statements in documents, found by compressing candidate sentences with each template."""
+"""Licence statements in documents, found by the words that name a licence and compared with usual notices."""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import cached_property
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wording of common licence notices and clauses, one sentence each, by SPDX identifier.
+# Wording of common licence notices and clauses by SPDX identifier. The words in braces tell the licence from others.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, {WITHOUT WARRANTIES OR CONDITIONS} OF ANY KIND, either express or implied."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, {subject to the following conditions}:"),
+    ("BSD-3-Clause", "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("GPL-3.0-only", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by the Free Software Foundation, either {version 3 of the License, or (at your option) any later version}."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
 ]
-# Every template holds one of these, so a sentence without them cannot be a licence statement.
-CUES = r"(?i)licen[cs]e|permission is hereby|redistribution and use"
-_SENTENCE = re.compile(r"\S(?:.*?[.:](?=\s)|.*\Z)", re.DOTALL)
-_RANKED = 3
+# A word without the marks around it; marks alone (bullets, table bars, comment signs) are no words.
+_WORD = re.compile(r"([^\W_]+(?:\.[^\W_]+)*\+?)[.:]?")
+
+
+def _words(text: str) -> list[str]:
+    return [_key(m[1]) for m in _WORD.finditer(text)]
+
+
+def _key(word: str) -> str:
+    return word.lower().replace("licence", "license")
+
+
+def _common(a: list[str], b: list[str]) -> list[list[int]]:
+    """Length of the longest common subsequence of every start of ``a`` with every start of ``b``."""
+    table = [[0] * (len(b) + 1)]
+    for x in a:
+        above, row = table[-1], [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        table.append(row)
+    return table
+
+
+def _differences(a: list[str], b: list[str]) -> tuple[list[int], list[int]]:
+    """Places in ``a`` and in ``b`` outside a longest common subsequence."""
+    table, i, j = _common(a, b), len(a), len(b)
+    missing, added = [], []
+    while i or j:
+        if i and j and a[i - 1] == b[j - 1]:
+            i, j = i - 1, j - 1
+        elif j and (not i or table[i][j - 1] >= table[i - 1][j]):
+            j -= 1
+            added.append(j)
+        else:
+            i -= 1
+            missing.append(i)
+    return missing[::-1], added[::-1]
+
+
+class Template:
+    """A notice, cut at the first of the phrases that name its licence."""
+
+    def __init__(self, name: str, text: str, most_changed: float):
+        self.name, self.text = name, re.sub(r"[{}]", "", text)
+        self.shown, self.words = [m[1] for m in _WORD.finditer(self.text)], _words(self.text)
+        self.phrases = [tuple(_words(p)) for p in re.findall(r"{(.*?)}", text)]
+        if not self.phrases or not all(self.phrases):
+            raise ValueError(f"no words in braces name the licence: {text!r}")
+        self.at = len(_words(text[: text.index("{")]))
+        self.before, self.after = self.words[: self.at][::-1], self.words[self.at + len(self.phrases[0]) :]
+        self.most = int(most_changed * len(self.words) + 1e-9)
+
+    @cached_property
+    def primed(self) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(self.text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(level=3, dict_data=known)
+
+    def fit(self, words: list[str], at: int) -> tuple[int, int, int] | None:
+        """Changed words, start and end of the closest wording around the naming phrase at ``at``; None if none is close."""
+        end = at + len(self.phrases[0])
+        left = self._reach(self.before, words[max(0, at - len(self.before) - self.most) : at][::-1])
+        right = self._reach(self.after, words[end : end + len(self.after) + self.most])
+        ways = [(max(m + n, a - len(self.before) + m + b - len(self.after) + n), m + n, at - a, end + b) for m, a in left for n, b in right]
+        changed, _, start, end = min(ways, default=(self.most + 1, 0, 0, 0))
+        if changed > self.most:
+            return None
+        found = f" {' '.join(words[start:end])} "
+        return (changed, start, end) if all(f" {' '.join(p)} " in found for p in self.phrases[1:]) else None
+
+    def _reach(self, part: list[str], near: list[str]) -> list[tuple[int, int]]:
+        """For each allowed number of missing words of ``part``, how many of the words ``near`` hold the others."""
+        common, reach = _common(part, near)[-1], []
+        for missing in range(min(self.most, len(part)) + 1):
+            if len(part) - missing <= common[-1]:
+                reach.append((missing, common.index(len(part) - missing)))
+        return reach
 
 
 class LicenseMatcher:
-    """Templates prepared as raw compression dictionaries."""
+    """Finds the wording of templates in texts."""
 
     def __init__(self, templates: list[tuple[str, str]], most_changed: float):
-        self.templates = [(name, text.split()) for name, text in templates]
-        self.most_changed = most_changed
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = [
-            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for _, text in templates
-        ]
+        self.named = defaultdict(lambda: defaultdict(list))
+        for name, text in templates:
+            template = Template(name, text, most_changed)
+            self.named[template.phrases[0][0]][template.phrases[0]].append(template)
 
-    def match(self, sentence: str) -> tuple | None:
-        """Licence, saved share of the compressed size, and words missing and added; None if none fits.
+    def find(self, text: str) -> Iterator[tuple]:
+        """Licence, start, end, saved share of the compressed size, and words missing and added of each statement.
 
-        The templates that save most are compared word by word; the fewest differences win.
+        Of overlapping wordings the one that explains most words counts.
         """
-        words = sentence.split()
-        block = " ".join(words).encode("utf-8", "replace")
-        size = len(self.plain.compress(block))
-        saved = [(1 - len(c.compress(block)) / size, -i) for i, c in enumerate(self.primed)]
-        best = None
-        for share, i in sorted(saved, reverse=True)[:_RANKED]:
-            name, wording = self.templates[-i]
-            if abs(len(words) - len(wording)) > self.most_changed * len(wording):
-                continue
-            steps = [s for s in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if s[0] != "equal"]
-            missing = [w for _, a, b, _, _ in steps for w in wording[a:b]]
-            added = [w for _, _, _, a, b in steps for w in words[a:b]]
-            changed = max(len(missing), len(added))
-            if changed <= self.most_changed * len(wording) and (best is None or changed < best[0]):
-                best = changed, (name, share, missing, added)
-        return best and best[1]
-
-
-def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, cues: str = CUES, most_changed: float = 0.2) -> DataFrame:
-    """Every sentence that words a licence like one of the ``templates``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. At most ``most_changed`` of a
-    template's words may be missing, added or replaced; line breaks do not matter. Returns ``doc_id``,
-    ``license``, ``start`` and ``end`` (characters), ``saved`` (share of the compressed size that the
-    template saves), ``missing`` and ``added`` words. Documents without such a sentence, null and empty
-    texts have no rows; repeated rows are reported repeatedly.
+        places = list(_WORD.finditer(text))
+        words = [_key(m[1]) for m in places]
+        fits = []
+        for at, word in enumerate(words):
+            for phrase, templates in self.named.get(word, {}).items():
+                if tuple(words[at : at + len(phrase)]) == phrase:
+                    for template in templates:
+                        if fit := template.fit(words, at):
+                            changed, start, end = fit
+                            fits.append((2 * changed - len(template.words), start, end, template))
+        taken: set[int] = set()
+        for _, start, end, template in sorted(fits, key=lambda f: f[:3]):
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                missing, added = _differences(template.words, words[start:end])
+                first, last = places[start].start(), places[end - 1].end()
+                block = " ".join(text[first:last].split()).encode("utf-8", "replace")
+                saved = 1 - len(template.primed.compress(block)) / len(self.plain.compress(block))
+                yield template.name, first, last, saved, [template.shown[i] for i in missing], [places[start + i][1] for i in added]
+
+
+def _cues(templates: list[tuple[str, str]]) -> str:
+    """A pattern found in every text that names one of the licences."""
+    longest = {max(_words(re.search(r"{(.*?)}", text)[1]), key=len) for _, text in templates}
+    return "(?i)" + "|".join(re.escape(word).replace("license", "licen[cs]e") for word in sorted(longest))
+
+
+def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, most_changed: float = 0.2) -> DataFrame:
+    """Every passage that words a licence like one of the ``templates``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The words that a template has in
+    braces must all be there, side by side. Of all its words at most the share ``most_changed`` may be
+    missing, added or replaced. Case, punctuation, line breaks and what stands before or after the
+    passage do not matter. Returns ``doc_id``, ``license``, ``start`` and ``end`` (characters),
+    ``saved`` (share of the compressed size that the template saves), ``missing`` and ``added`` words.
+    Documents without such a passage, null and empty texts have no rows; repeated rows are reported
+    repeatedly.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher, cue = LicenseMatcher(templates, most_changed), re.compile(cues)
+        matcher = LicenseMatcher(templates, most_changed)
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for sentence in _SENTENCE.finditer(text):
-                    if cue.search(sentence[0]) and (match := matcher.match(sentence[0])):
-                        name, *rest = match
-                        found.append((doc_id, name, *sentence.span(), *rest))
+            found = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"]) for match in matcher.find(text)]
             out = pd.DataFrame(found, columns=["doc_id", "license", "start", "end", "saved", "missing", "added"])
             yield out.astype({"doc_id": "Int64"})
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(cues))
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(_cues(templates)))
     return rows.mapInPandas(
         scan, "doc_id long, license string, start long, end long, saved double, missing array<string>, added array<string>"
     )

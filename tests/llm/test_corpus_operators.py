@@ -175,6 +175,14 @@ def test_licence_wording_and_differences(spark):
     assert (found[2].missing, found[2].added) == (["and"], ["or"])
 
 
+def test_licence_after_text_without_a_full_stop(spark):
+    notice = "Released under the MIT License."
+    before = ["# My tool and what it is for\n", "| one | two | three |\n", "Buy it now!!\n***\n", "- first\n- second\n\n", "many words " * 50 + "\n", "// "]
+    rows = [(i, f"{text}{notice}\nand so on", None, "x") for i, text in enumerate(before)]
+    found = license_statements(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.license, rows[r.doc_id][1][r.start : r.end]) for r in found} == {i: ("MIT", notice) for i in range(len(rows))}
+
+
 # --- quality
 
 
