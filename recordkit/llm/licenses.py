@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import product
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wording of common licence notices and clauses by SPDX identifier. The words in braces tell the licence from others.
-TEMPLATES = [
+# Wording of licence notices and clauses by SPDX identifier. The words in braces tell the licence from others.
+NOTICES = [
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance with the License."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, {WITHOUT WARRANTIES OR CONDITIONS} OF ANY KIND, either express or implied."),
@@ -25,7 +26,76 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
     ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
     ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    ("MIT-0", "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is {furnished to do so. THE SOFTWARE IS PROVIDED}"),
+    ("BSD-2-Clause", "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials {provided with the distribution. THIS SOFTWARE IS PROVIDED}"),
+    ("ISC", "{Permission to use}, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, {provided that the above copyright notice} and this permission notice appear in all copies."),
+    ("0BSD", "{Permission to use}, copy, modify, and/or distribute this software for any purpose with or without fee {is hereby granted. THE SOFTWARE IS PROVIDED}"),
+    ("BSL-1.0", "{Permission is hereby granted}, free of charge, to any {person or organization} obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software"),
+    ("Zlib", "{Permission is granted to anyone to use this software for any purpose}, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("Unlicense", "{This is free and unencumbered software} released into the public domain."),
 ]
+# Names of licences as notices give them. A name without the variant or version does not tell which licence it is.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License", "MIT-0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause", "0BSD"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0", "Creative Commons Zero v1.0", "Creative Commons CC0 1.0"],
+} | {
+    f"{short}-{version}": [f"{long} Public License{between}{version}" for between in (", v. ", ", version ", " v", " ")] + [f"{short} {version}", f"{short} v{version}"]
+    for short, long, versions in (("MPL", "Mozilla", ("1.1", "2.0")), ("EPL", "Eclipse", ("1.0", "2.0"))) for version in versions
+}
+_FRAMES = ["under", "under the", "under a", "under the terms of the", "Licensed under", "Licensed under the", "Released under the", "This work is licensed under the"]
+_LATER = ["or later", "or newer", "or any later version", "or (at your option) any later version"]
+
+
+def _creative_commons() -> Iterator[tuple[str, list[str]]]:
+    words = {"BY": ["Attribution"], "NC": ["NonCommercial", "Non-Commercial"], "SA": ["ShareAlike", "Share Alike"], "ND": ["NoDerivatives", "NoDerivs"]}
+    for parts in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        long = ["-".join(spelled) for spelled in product(*[words[part] for part in parts.split("-")])]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{parts}-{version}", [f"{name} {version}" for name in (f"CC {parts}", *[f"Creative Commons {spelled}" for spelled in long])]
+
+
+def _gnu() -> Iterator[tuple[str, list[str]]]:
+    for short, kind, versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "Lesser ", ("2.1", "3.0")), ("AGPL", "Affero ", ("3.0",))):
+        for version in versions:
+            spelled = {version, version.removesuffix(".0")}
+            names = [f"{name}{between}{v}" for name in (f"GNU {kind}General Public License", short, f"GNU {short}") for between in (" version ", " v", " ") for v in spelled]
+            names += [f"{name}v{v}" for name in (short, f"GNU {short}") for v in spelled]
+            yield f"{short}-{version}-only", [*names, *[f"{name} only" for name in names]]
+            yield f"{short}-{version}-or-later", [f"{name}+" for name in names] + [f"{name} {later}" for name in names for later in _LATER]
+
+
+def _program_notices() -> Iterator[tuple[str, str]]:
+    """The notice that GNU licences ask programs to carry, with and without later versions."""
+    for short, kind, version in (("GPL", "", "2"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3"), ("GPL", "", "3")):
+        start = f"you can redistribute it and/or modify it under the terms of the {{GNU {kind}General Public License}} as published by the Free Software Foundation"
+        number = version if "." in version else f"{version}.0"
+        yield f"{short}-{number}-or-later", f"This program is free software: {start}, either {{version {version} of the License, or (at your option) any later version}}."
+        yield f"{short}-{number}-only", f"This program is free software: {start}, {{version {version} of the License}}."
+
+
+def _templates() -> Iterator[tuple[str, str]]:
+    yield from NOTICES
+    yield from _program_notices()
+    for licence, names in [*NAMES.items(), *_creative_commons(), *_gnu()]:
+        yield licence, f"{{SPDX-License-Identifier: {licence}}}"
+        yield from ((licence, f"{frame} {{{name}}}") for name in names for frame in _FRAMES)
+
+
+TEMPLATES = list(_templates())
+# The first words in braces of every template hold one of these, so a text without them states no licence.
+CUES = (
+    r"(?i)licen[cs]e|gpl|[me]pl[\W_]|bsd|apache|mit[\W_]+0|cc[\W_]+by|cc0|creative[\W_]+commons|permission[\W_]+(?:is|to)[\W_]"
+    r"|redistribution[\W_]+and|without[\W_]+warranties|free[\W_]+and[\W_]+unencumbered"
+)
 # A word without the marks around it; marks alone (bullets, table bars, comment signs) are no words.
 _WORD = re.compile(r"([^\W_]+(?:\.[^\W_]+)*\+?)[.:]?")
 
@@ -107,7 +177,7 @@ class Template:
 class LicenseMatcher:
     """Finds the wording of templates in texts."""
 
-    def __init__(self, templates: list[tuple[str, str]], most_changed: float):
+    def __init__(self, templates: Iterable[tuple[str, str]], most_changed: float):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.named = defaultdict(lambda: defaultdict(list))
         for name, text in templates:
@@ -140,13 +210,13 @@ class LicenseMatcher:
                 yield template.name, first, last, saved, [template.shown[i] for i in missing], [places[start + i][1] for i in added]
 
 
-def _cues(templates: list[tuple[str, str]]) -> str:
-    """A pattern found in every text that names one of the licences."""
-    longest = {max(_words(re.search(r"{(.*?)}", text)[1]), key=len) for _, text in templates}
-    return "(?i)" + "|".join(re.escape(word).replace("license", "licen[cs]e") for word in sorted(longest))
+@lru_cache(maxsize=1)
+def _matcher(templates: tuple[tuple[str, str], ...], most_changed: float) -> LicenseMatcher:
+    """A worker prepares the templates once for all of its tasks."""
+    return LicenseMatcher(templates, most_changed)
 
 
-def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, most_changed: float = 0.2) -> DataFrame:
+def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, cues: str = CUES, most_changed: float = 0.2) -> DataFrame:
     """Every passage that words a licence like one of the ``templates``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The words that a template has in
@@ -159,13 +229,13 @@ def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = LicenseMatcher(templates, most_changed)
+        matcher = _matcher(tuple(templates), most_changed)
         for batch in batches:
             found = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"]) for match in matcher.find(text)]
             out = pd.DataFrame(found, columns=["doc_id", "license", "start", "end", "saved", "missing", "added"])
             yield out.astype({"doc_id": "Int64"})
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(_cues(templates)))
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(cues))
     return rows.mapInPandas(
         scan, "doc_id long, license string, start long, end long, saved double, missing array<string>, added array<string>"
     )

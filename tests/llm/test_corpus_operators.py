@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordkit.llm.licenses import license_statements
+from recordkit.llm.licenses import CUES, TEMPLATES, license_statements
 from recordkit.llm.mixing import mix_sources, source_targets
 from recordkit.llm.resampling import decision_level, kth_highest, resample_by_quality
 from recordkit.llm.sharding import communication_matrix, draw_hypergeometric, uniform_shards
@@ -183,6 +184,27 @@ def test_licence_after_text_without_a_full_stop(spark):
     assert {r.doc_id: (r.license, rows[r.doc_id][1][r.start : r.end]) for r in found} == {i: ("MIT", notice) for i in range(len(rows))}
 
 
+def test_licence_names_are_told_apart(spark):
+    texts = {
+        "Released under the BSD License.": None,
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0-only",
+        "Distributed under the terms of the GPLv2+": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: MIT": "MIT",
+    }
+    rows = [(i, text, None, "x") for i, text in enumerate(texts)]
+    found = [(r.doc_id, r.license) for r in license_statements(spark.createDataFrame(rows, DOCS)).collect()]
+    assert sorted(found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
+def test_every_licence_name_has_a_cue():
+    assert all(re.search(CUES, re.search("{(.*?)}", text)[1]) for _, text in TEMPLATES)
+
+
 # --- quality
 
 
