@@ -113,6 +113,19 @@ def test_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (int(near[i].sum()) - 1, want[i]) for i in want}
 
 
+def test_few_links_in_a_dense_group(spark):
+    rng = np.random.default_rng(3)
+    units = (np.ones(64) + 0.204 * rng.normal(size=(3000, 64))).astype(np.float32).astype(np.float64)
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(units)]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    links = np.argwhere(np.triu(near, 1)).tolist()
+    assert len(links) > 100
+    want = _smallest_reachable(range(len(rows)), links)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (int(near[i].sum()) - 1, want[i]) for i in want}
+
+
 def test_odd_vectors(spark):
     one = [1.0, 0.0]
     rows = [
