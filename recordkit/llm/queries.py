@@ -13,8 +13,8 @@ from recordkit.llm.minhash import near_duplicates
 from recordkit.llm.mixing import mix_sources
 from recordkit.llm.resampling import resample_by_quality
 from recordkit.llm.sharding import uniform_shards
-from recordkit.llm.simhash import edit_probe, likeness
-from recordkit.llm.storage import shared_folder
+from recordkit.llm.simhash import count_close, edit_probe, likeness
+from recordkit.llm.storage import shared_folder, stored
 from recordkit.llm.warc import read_chunks, read_records, write_archives
 from recordkit.sources.tables import read_table
 
@@ -39,13 +39,15 @@ def uniform_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SimHash of every document, of an edited copy and how near the edit and the next document come."""
-    probe = edit_probe(read_table(spark, data_dir, "documents"))
+    """SimHash of every document, of an edited copy, how near the edit and the next document come, and how many others are close."""
+    probe = edit_probe(read_table(spark, data_dir, "documents")).withColumn("edited_sha256", F.sha2("edited_text", 256))
+    probe = count_close(stored(probe.drop("edited_text")))
     text_form = [F.lower(F.lpad(F.hex(c), 16, "0")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
     return probe.select(
-        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), *text_form,
+        "doc_id", "n_chars", "edited_sha256", *text_form,
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        "n_close",
     )
 
 

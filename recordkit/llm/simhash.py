@@ -90,6 +90,19 @@ def close_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6
     ).select("a", "b")
 
 
+def count_close(docs: DataFrame, radius: int = 3) -> DataFrame:
+    """Add ``n_close``: how many other rows have a ``fingerprint`` that differs in at most ``radius`` bits.
+
+    ``docs`` is read several times, so it should be stored.
+    """
+    rows = docs.groupBy("fingerprint").agg(F.count("*").alias("rows"))
+    pairs = stored(close_fingerprints(rows, radius))
+    both = pairs.union(pairs.select("b", "a")).toDF("fingerprint", "other")
+    near = both.join(rows.toDF("other", "near"), "other").groupBy("fingerprint").agg(F.sum("near").alias("near"))
+    counts = rows.join(near, "fingerprint", "left").select("fingerprint", (F.col("rows") - 1 + F.coalesce("near", F.lit(0))).alias("n_close"))
+    return docs.join(counts, "fingerprint")
+
+
 def edit_probe(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited copy of it, to see how well fingerprints tell an edit from another text.
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.licenses import CUES, TEMPLATES, license_statements
 from recordkit.llm.mixing import mix_sources, source_targets
+from recordkit.llm.queries import document_fingerprints
 from recordkit.llm.resampling import decision_level, kth_highest, resample_by_quality
 from recordkit.llm.sharding import communication_matrix, draw_hypergeometric, uniform_shards
-from recordkit.llm.simhash import close_fingerprints, edit_probe, fingerprint, likeness
+from recordkit.llm.simhash import close_fingerprints, count_close, edit_probe, fingerprint, likeness
 from recordkit.llm.storage import shared_folder
 from recordkit.llm.warc import chunks_of, read_chunks, read_records, write_archives
 
@@ -133,6 +134,14 @@ def test_close_fingerprints_equal_brute_force(spark):
     assert Counter(tuple(r) for r in found) == Counter(want)
 
 
+def test_close_documents_are_counted(spark, tmp_path):
+    values = spark.createDataFrame([(0,), (0,), (7,), (15,), (1 << 40,), (-1,)], "fingerprint long")
+    assert sorted((r.fingerprint, r.n_close) for r in count_close(values).collect()) == [(-1, 0), (0, 3), (0, 3), (7, 3), (15, 1), (1 << 40, 2)]
+    rows = [(1, "one two three four", None, "x"), (2, "ONE two three  four", None, "x"), (3, "quite another text", None, "x")]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.n_close for r in document_fingerprints(spark, str(tmp_path)).collect()} == {1: 1, 2: 1, 3: 0}
+
+
 # --- archives
 
 
