@@ -27,6 +27,8 @@ MINIMA = BANDS * ROWS
 BINS = 1024
 # The estimate's standard error is below 0.018; pairs are dropped only four of them below the threshold.
 SLACK = 0.07
+# In smaller shingle sets one bin shared by chance moves the estimate further; their pairs go to the exact check.
+FEWEST = 64
 # Documents of a bucket that all others in it are compared with first.
 HUBS = 3
 
@@ -149,7 +151,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     rows = stored(signatures(docs, width))
     classes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id")))
     texts = stored(
-        rows.join(classes, (rows.digest == classes.digest) & (rows.doc_id == classes.id)).select("id", "signature", "bands")
+        rows.join(classes, (rows.digest == classes.digest) & (rows.doc_id == classes.id)).select("id", "n_shingles", "signature", "bands")
     )
     keys = texts.select("id", F.explode("bands").alias("key"))
     hubs = F.array(F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(1, HUBS)])
@@ -168,11 +170,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
         .select("key", "id", "first", F.coalesce("component", "id").alias("own"), F.coalesce("first_group", "first").alias("main"))
         .join(texts, "id")
     )
-    apart = placed.where("own <> main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "own", "signature", "bands")])
+    apart = placed.where("own <> main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "own", "n_shingles", "signature", "bands")])
     rest = apart.join(placed, "key").where(
         (F.col("own") != F.col("own_a"))
         & (F.array_min(F.array_intersect("bands", "bands_a")) == F.col("key"))  # once, not in every shared bucket
-        & (estimated_similarity(F.col("signature"), F.col("signature_a")) >= threshold - SLACK)
+        & _possible(threshold, "", "_a")
     )
     rest = stored(rest.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct())
     if not rest.isEmpty():
@@ -186,12 +188,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     )
 
 
+def _possible(threshold: float, a: str, b: str) -> Column:
+    """Whether a pair is small or its packed signatures do not rule the threshold out; ``a`` and ``b`` end its columns' names."""
+    small = F.least(f"n_shingles{a}", f"n_shingles{b}") < FEWEST
+    return small | (estimated_similarity(F.col(f"signature{a}"), F.col(f"signature{b}")) >= threshold - SLACK)
+
+
 def _likely(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose packed signatures do not rule the threshold out."""
-    first = texts.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
-    second = texts.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
-    return (
-        pairs.join(first, "a").join(second, "b")
-        .where(estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= threshold - SLACK)
-        .select("a", "b")
-    )
+    """Pairs whose sizes and packed signatures do not rule the threshold out."""
+    first, second = (texts.select(F.col("id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "signature")]) for c in "ab")
+    return pairs.join(first, "a").join(second, "b").where(_possible(threshold, "_a", "_b")).select("a", "b")

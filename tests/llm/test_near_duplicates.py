@@ -70,6 +70,15 @@ def test_odd_documents(spark):
     assert by_id[12] == (1, 12, True)  # only A-Z is lower-cased
 
 
+def test_short_texts_at_the_threshold(spark):
+    rows = []
+    for i in (241, 634, 725, 872):  # three of four shingles are shared, but few bins of the signatures agree
+        words = [f"w{i}x{j}" for j in range(8)]
+        rows += [(i, " ".join(words), "x"), (i + 1, " ".join(words[:7]), "x")]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i + k: i for i in (241, 634, 725, 872) for k in (0, 1)}
+
+
 def test_empty_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
