@@ -24,7 +24,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of every group of near copies, once if its row is repeated."""
+    """Keep the document of the smallest id of every group of near copies, once if its row is repeated.
+
+    Different texts that share an id are different documents.
+    """
+    text = F.coalesce(F.sha2("text", 256), F.lit(""))
+    clashing = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low <> high")
+    if clashing.isEmpty():
+        return _keep_one_of_each_group(docs)
+    # Numbers in the order of the ids stand for the documents.
+    marked = docs.withColumn("_text", text)
+    order = marked.where("doc_id is not null").select("doc_id", "_text").distinct().repartitionByRange("doc_id", "_text")
+    numbers = stored(order.sortWithinPartitions("doc_id", "_text").withColumn("_number", F.monotonically_increasing_id()))
+    numbered = marked.join(numbers, ["doc_id", "_text"], "left").withColumnsRenamed({"doc_id": "_own_id", "_number": "doc_id"})
+    return _keep_one_of_each_group(stored(numbered)).drop("doc_id").withColumnRenamed("_own_id", "doc_id").select(docs.columns)
+
+
+def _keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     found = stored(near_duplicates(docs))
     copies = small_side(stored(found.where("not kept").select("doc_id").distinct()))
     repeated = small_side(stored(found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from recordkit.llm.components import connected_components
 from recordkit.llm.embeddings import near_duplicate_vectors
 from recordkit.llm.minhash import estimated_similarity, near_duplicates, pack_minima
@@ -79,6 +80,13 @@ def test_short_texts_at_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in found} == {i + k: i for i in (241, 634, 725, 872) for k in (0, 1)}
 
 
+def test_different_texts_of_one_id_are_kept(spark):
+    one, two, three = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, one, "x"), (2, one, "x"), (2, two, "x"), (3, two, "y"), (4, three, "x"), (4, three, "x"), (None, one, "x")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one, "x"), (2, two, "x"), (4, three, "x"), (None, one, "x")], key=str)
+
+
 def test_empty_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
