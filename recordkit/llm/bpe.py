@@ -31,7 +31,8 @@ _NEVER = 1 << 40
 _SHORT = 64
 _WORDS_AT_ONCE = 4096
 _CHARS_AT_ONCE = 1 << 20
-_KNOWN_PIECES = 150_000
+# Pieces are remembered until there are so many or they have so many bytes.
+_KNOWN_PIECES, _KNOWN_BYTES = 150_000, 4 << 20
 _ROWS_AT_ONCE = 500
 
 
@@ -100,7 +101,7 @@ class BytePairCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.index = _Places()
+        self.index, self.known_bytes = _Places(), 0
         self.starts = self.counts = self.tokens = np.empty(0, np.int64)
 
     def _plant(self) -> None:
@@ -230,6 +231,7 @@ class BytePairCodec:
         """Encode new pieces together and keep their tokens."""
         raw = [p.encode("utf-8", "replace") for p in pieces]
         line = np.frombuffer(b"".join(raw), np.uint8)
+        self.known_bytes += len(line)
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         ends = np.cumsum(sizes)
         starts = ends - sizes
@@ -273,7 +275,7 @@ class BytePairCodec:
         yield from self._encode(waiting)
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.index) > _KNOWN_PIECES:
+        if len(self.index) > _KNOWN_PIECES or self.known_bytes > _KNOWN_BYTES:
             self._forget()
         known, look_up = len(self.index), self.index.__getitem__
         places = [
@@ -343,3 +345,20 @@ def decode_documents(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
 
     rows = tokens.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids"))
     return rows.mapInPandas(decode, "doc_id long, token_ids array<int>, text string")
+
+
+def round_trip_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one step: ``doc_id``, ``token_ids`` and the ``text`` they stand for.
+
+    A task then runs one Python process with one vocabulary instead of two.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_text(encoding="utf-8"))
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = codec_of(vocabulary.value)
+        for batch in _parts(batches):
+            ids = list(codec.encode(batch["text"]))
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "token_ids": ids, "text": list(map(codec.decode, ids))})
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(convert, "doc_id long, token_ids array<int>, text string")

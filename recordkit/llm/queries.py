@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordkit.llm.attribution import line_tokens
-from recordkit.llm.bpe import decode_documents, default_vocabulary, encode_documents
+from recordkit.llm.bpe import default_vocabulary, round_trip_documents
+from recordkit.llm.clustering import cluster_vectors
 from recordkit.llm.embeddings import near_duplicate_vectors
+from recordkit.llm.filter_audit import compare_orders, count_marks
+from recordkit.llm.graph_search import nearest_neighbours
 from recordkit.llm.licenses import license_statements
 from recordkit.llm.minhash import near_duplicates
 from recordkit.llm.mixing import mix_sources
@@ -81,8 +84,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of the token ids and of the decoded text."""
-    tokens = encode_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
-    return decode_documents(tokens, default_vocabulary()).select(
+    return round_trip_documents(read_table(spark, data_dir, "documents"), default_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -93,3 +95,23 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40, after five rounds of exact integer arithmetic."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, size=64, scale=256, seed=2)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order of the filters."""
+    schema = read_table(spark, data_dir, "documents").schema
+    # A pattern may stand for a folder of files or for a single file; a plain path only for a folder.
+    files = f"{data_dir.rstrip('/')}/documents[.]parquet"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
+    return compare_orders(count_marks(stream, read_table(spark, data_dir, "labels"), shared_folder(spark)))

@@ -31,3 +31,19 @@ def stored(df: DataFrame) -> DataFrame:
 def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+class StoredVersions:
+    """A table that is rewritten again and again: each version is stored, then the one before it is removed."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._folder
+        self._folder = shared_folder(spark)
+        df.write.parquet(self._folder)
+        if before is not None:
+            path = spark._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        return spark.read.schema(df.schema).parquet(self._folder)

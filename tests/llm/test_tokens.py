@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from recordkit.llm.attribution import line_tokens, tokens_by_section
-from recordkit.llm.bpe import BytePairCodec, decode_documents, default_vocabulary, encode_documents
+from recordkit.llm.bpe import BytePairCodec, decode_documents, default_vocabulary, encode_documents, round_trip_documents
 
 DOCS = "doc_id long, text string, token_ids string"
 
@@ -43,12 +43,22 @@ def test_merging_side_by_side_and_alone_agree(codec):
         assert ids.tolist() == codec.merge(piece.encode())
 
 
+def test_long_words_are_forgotten(codec):
+    rng = random.Random(6)
+    for _ in range(12):
+        word = "".join(rng.choices("abcdefgh", k=500_000))
+        assert codec.decode(next(codec.encode([word]))) == word
+    assert codec.known_bytes <= 5_000_000
+
+
 def test_documents_round_trip(spark):
     rows = [(1, "Some text,\nthen more.", "x"), (1, "Some text,\nthen more.", "x"), (2, None, "x"), (3, "", "x"), (None, "é" * 10, "x")]
     tokens = encode_documents(spark.createDataFrame(rows, DOCS), default_vocabulary())
     found = decode_documents(tokens, default_vocabulary()).collect()
     key = lambda row: (row[0] or 0, row[1])
     assert sorted([(r.doc_id, r.text) for r in found], key=key) == sorted([(i, t or "") for i, t, _ in rows], key=key)
+    both = round_trip_documents(spark.createDataFrame(rows, DOCS), default_vocabulary()).collect()
+    assert sorted(map(str, both)) == sorted(map(str, found))
     assert decode_documents(spark.createDataFrame([(1, None)], "doc_id long, token_ids array<int>"), default_vocabulary()).first().text == ""
     assert encode_documents(spark.createDataFrame([], DOCS), default_vocabulary()).count() == 0
 
