@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordkit.llm.bpe import decode_documents, default_vocabulary, encode_documents
+from recordkit.llm.bpe import default_vocabulary, round_trip_documents
 from recordkit.llm.minhash import near_duplicates
 from recordkit.llm.mixing import mix_sources
 from recordkit.llm.resampling import resample_by_quality
@@ -57,7 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
-    return decode_documents(encode_documents(docs, default_vocabulary()), default_vocabulary())
+    return round_trip_documents(docs, default_vocabulary())
 
 
 STAGES = [
