@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import permutations
@@ -60,32 +61,39 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([rows[~copy].assign(n=0), copies])[["digest", "doc_id", "part", "marks", "n"]]
 
 
+_FIRSTS = "digests binary, doc_ids array<long>, parts array<string>, marks array<int>"
+
+
 def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count the rows of one text, whose smallest id so far is kept as state.
+    """Count the rows of some texts; the smallest id so far of each, with its marks, is kept as state.
 
     A smaller id takes back the count of the one before it and counts that as a copy.
     """
-    first = held = tuple(state.get) if state.exists else None
-    changes = []
+    first = {}
+    if state.exists:
+        digests, *held = state.get
+        first = {digests[16 * i : 16 * i + 16]: row for i, row in enumerate(zip(*held))}
+    changes: Counter[tuple[str, int]] = Counter()
     for batch in batches:
-        for doc_id, part, marks, n in zip(batch["doc_id"], batch["part"], batch["marks"], batch["n"]):
+        for digest, doc_id, part, marks, n in zip(*(batch[c].tolist() for c in ("digest", "doc_id", "part", "marks", "n"))):
             if n:
-                changes.append((part, marks | COPY, n))
+                changes[part, marks | COPY] += n
+                continue
+            row, before = (doc_id, part, marks), first.get(digest)
+            if before is not None and before < row:
+                changes[part, marks | COPY] += 1
                 continue
-            row = (int(doc_id), part, int(marks))
-            if first is None or row < first:
-                first, row = row, first
-            if row is not None:
-                changes.append((row[1], row[2] | COPY, 1))
-    if first != held:
-        changes.append((*first[1:], 1))
-        if held is not None:
-            changes.append((*held[1:], -1))
-        state.update(first)
-    yield pd.DataFrame(changes, columns=["part", "marks", "n"])
-
-
-def count_marks(documents: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+            first[digest] = row
+            changes[part, marks] += 1
+            if before is not None:
+                changes[before[1:]] -= 1
+                changes[before[1], before[2] | COPY] += 1
+    state.update((b"".join(first), *map(list, zip(*first.values()))) if first else (b"", [], [], []))
+    parts, marks = zip(*changes) if changes else ((), ())
+    yield pd.DataFrame({"part": parts, "marks": marks, "n": changes.values()})
+
+
+def count_marks(documents: DataFrame, labels: DataFrame, folder: str, state_keys: int = 1 << 15) -> DataFrame:
     """Read all files that a stream of ``documents`` holds by now and count documents by ``part`` and ``marks``.
 
     ``documents`` is a streaming DataFrame with ``doc_id``, ``text`` and ``lang`` (the part), ``labels``
@@ -93,7 +101,9 @@ def count_marks(documents: DataFrame, labels: DataFrame, folder: str) -> DataFra
     null id larger than any other. Of rows with equal id and text, one counts as the original.
 
     ``folder`` is shared storage for progress, state and counts. A later call with the same folder goes on
-    with the files that are new, and a stopped one is resumed without loss or repeats.
+    with the files that are new, and a stopped one is resumed without loss or repeats. Texts are dealt by
+    their digests to ``state_keys`` keys of the stream's state, which are handed to Python one by one and
+    written whole: take one for every ten to thousand texts expected, and keep it for the life of a folder.
     """
     spark = documents.sparkSession
     labelled = labels.where("doc_id is not null").groupBy("doc_id").agg(
@@ -108,8 +118,9 @@ def count_marks(documents: DataFrame, labels: DataFrame, folder: str) -> DataFra
     )
     judged = rows.mapInPandas(_judge, "doc_id long, part string, digest binary, marks int")
     marked = judged.join(labelled, "doc_id", "left").withColumn("marks", F.col("marks") + F.coalesce("label", F.lit(0)))
-    changes = marked.select("digest", "doc_id", "part", "marks").mapInPandas(_settle, _RIVALS).groupBy("digest").applyInPandasWithState(
-        _decide, _COUNTS, "doc_id long, part string, marks int", "update", GroupStateTimeout.NoTimeout
+    rivals = marked.select("digest", "doc_id", "part", "marks").mapInPandas(_settle, _RIVALS)
+    changes = rivals.withColumn("key", F.pmod(F.xxhash64("digest"), F.lit(state_keys))).groupBy("key").applyInPandasWithState(
+        _decide, _COUNTS, _FIRSTS, "update", GroupStateTimeout.NoTimeout
     )
 
     def add(batch: DataFrame, number: int) -> None:

@@ -71,7 +71,7 @@ def test_counts_equal_filters_applied_in_turn(spark, tmp_path, files_per_batch):
 
     def counted():
         stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        return count_marks(stream, table, str(folder))
+        return count_marks(stream, table, str(folder), state_keys=10)
 
     assert compare_orders(counted()).count() == 0
     for part in (rows[:70], rows[70:]):  # later files are added to what is there
