@@ -106,8 +106,10 @@ def ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def _stored(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, str]:
+    """The table that an earlier job stored in ``work_dir``, as it is; built first where there is none."""
     root = work_dir or shared_work_dir(spark, "deaths")
-    return clean_store(spark, data_dir, store=TableStore(spark, root)), root
+    store = TableStore(spark, root)
+    return store.read(STORED) if store.exists(STORED) else clean_store(spark, data_dir, store=store), root
 
 
 def render_page(page: DataFrame, fmt: str | None, path: str) -> str:
@@ -153,6 +155,30 @@ def query_records_csv(spark: SparkSession, data_dir: str, filters: Mapping[str,
     return lines
 
 
+def page_after(table: DataFrame, filters: Mapping[str, object], after_id: int | None, limit: int) -> DataFrame:
+    """The next ``limit`` records with an id above ``after_id`` (null: from the start) that match the filters.
+
+    However far on the page is, the scan skips the files and row groups below the cursor, and each task
+    keeps ``limit`` rows.
+    """
+    rows = filter_equal_text(table, filters)
+    return paginate(rows if after_id is None else rows.where(F.col("id") > after_id), [F.col("id")], 0, limit)
+
+
+def all_pages(spark: SparkSession, data_dir: str, filters: Mapping[str, object] | None = None, limit: int = 5,
+              work_dir: str | None = None) -> DataFrame:
+    """Every page of the filtered listing (by default sex 'Female') with the cursor that asks for it.
+
+    ``after_id`` is the last id of the page before, null on page 0. All pages are cut in one pass over the
+    stored table; :func:`page_after` serves a single one.
+    """
+    table, _ = _stored(spark, data_dir, work_dir)
+    ranked = with_positions(filter_equal_text(table, {"sex": "Female"} if filters is None else filters), ["id"], "rank")
+    paged = ranked.withColumns({"page": F.floor(F.col("rank") / limit), "position": F.col("rank") % limit})
+    cursors = paged.where(F.col("position") == limit - 1).select((F.col("page") + 1).alias("page"), F.col("id").alias("after_id"))
+    return paged.join(cursors, "page", "left").select("page", "after_id", "position", "id", *COLUMNS)
+
+
 def record_by_id(spark: SparkSession, data_dir: str, record_id: int = 100, work_dir: str | None = None) -> DataFrame:
     """The cleaned record with the given id as a one-row table (empty when absent)."""
     table, _ = _stored(spark, data_dir, work_dir)

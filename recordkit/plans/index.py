@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from recordkit.functions import DECIMAL_NUMBER, lenient_number, strip_ws, timestamp_ntz_literal
 from recordkit.operators.aggregate import top_per_group
 from recordkit.operators.clean import stamp_lineage
+from recordkit.operators.history import ValueHistory
 from recordkit.operators.loads import (
     COLUMNS,
     LOADERS,
@@ -451,6 +452,29 @@ def append_stale_values(spark: SparkSession, data_dir: str, work_dir: str | None
     return stale_values(loader.store.read(report.table), loader.source.snapshot(release_date))
 
 
+def value_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every index value with the first and last release it held in, kept as a stored history.
+
+    Past releases start the history in one pass; releases that are new since the last run, and the latest
+    one in any case, are then added one by one. A series that fails the key check in a release counts as
+    absent from it.
+    """
+    source = IndexSource.from_dir(spark, data_dir)
+    history = ValueHistory(TableStore(spark, work_dir or shared_work_dir(spark, "index-history")))
+    # The catalog has one row per release, and each release is one load.
+    dates = [r.release_date for r in source.releases.select("release_date").distinct().orderBy("release_date").collect()]
+    taken = history.latest()
+    if taken is None:
+        taken = dates[-2:][0] if dates else None
+        past = F.col("release_date") <= F.lit(taken)
+        lines = source.norm.where(past)
+        history.start(passing_snapshots(lines, key_check(lines)), source.releases.where(past))
+    for release_date in dates:
+        if release_date > taken:
+            history.add(release_date, source.snapshot(release_date))
+    return history.read()
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series month across all releases: carriers, distinct values, first and last value."""
     return revision_counts(IndexSource.from_dir(spark, data_dir).norm)
@@ -496,6 +520,17 @@ SELECT p.pull_id, p.series_code, p.pull_date, strftime(p.rel, '%Y-%m-%d') AS vin
   COALESCE(s.n, 0)::BIGINT AS snapshot_lines
 FROM p LEFT JOIN s ON s.series_code = p.series_code AND s.release_date = p.rel"""
 
+VALUE_HISTORY_SQL = f"""
+WITH l AS (SELECT DISTINCT series_code, release_date, {_DATES} AS dates, {_CPI} AS cpi FROM index_vintages),
+bad AS (SELECT DISTINCT series_code, release_date FROM
+    (SELECT series_code, release_date, dates FROM l GROUP BY ALL HAVING COUNT(*) > 1 OR dates = '')),
+n AS (SELECT release_date, row_number() OVER (ORDER BY release_date) AS number FROM index_releases),
+g AS (SELECT l.*, number, number - row_number() OVER (PARTITION BY series_code, dates, cpi ORDER BY number) AS run
+      FROM l JOIN n USING (release_date) ANTI JOIN bad USING (series_code, release_date))
+SELECT series_code, dates, cpi, MIN(release_date) AS first_release, MAX(release_date) AS last_release,
+  MAX(release_date) = (SELECT MAX(release_date) FROM index_releases) AS is_current
+FROM g GROUP BY series_code, dates, cpi, run"""
+
 REVISION_COUNTS_SQL = f"""
 WITH l AS (SELECT DISTINCT series_code, release_date, {_DATES} AS dates, {_CPI} AS cpi FROM index_vintages),
 r AS (SELECT series_code, dates, release_date, MIN(cpi) AS rel_cpi FROM l GROUP BY ALL)

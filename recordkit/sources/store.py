@@ -8,6 +8,9 @@ so a failed write leaves the previous version readable and intact. Appends go th
 Versions are numbered, and a store that opens an existing root takes up the newest complete version of
 every table in it, so a later run goes on where an earlier one ended.
 
+A table can be partitioned by columns; :meth:`TableStore.write_partitions` then replaces only the
+partitions that the new rows belong to and leaves the files of all others alone.
+
 The root must be storage every executor can reach (the cluster's shared checkpoint folder by
 default, see :func:`shared_work_dir`), never a machine-local temporary folder.
 """
@@ -16,8 +19,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_work_dir(spark: SparkSession, name: str = "recordkit") -> str:
@@ -34,6 +38,11 @@ def shared_work_dir(spark: SparkSession, name: str = "recordkit") -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that puts each partition's rows into few files; a very large partition is split."""
+    return df.hint("rebalance", *columns).write.partitionBy(*columns) if columns else df.write
+
+
 class TableStore:
     """Named Parquet tables in one catalog database whose files live under ``root``."""
 
@@ -47,11 +56,12 @@ class TableStore:
             *_, name, version, _ = path.split("/")
             newest[name] = f"{self.root}/{name}/{version}"
         for name, location in newest.items():
-            self.attach(name, location)
+            if self._glob("{*=*,*.parquet}", location):  # a partitioned table without rows has no files
+                self.attach(name, location)
 
-    def _glob(self, pattern: str) -> list[str]:
-        """Paths below the root, on whatever file system it is."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+    def _glob(self, pattern: str, folder: str | None = None) -> list[str]:
+        """Paths below the root or another folder, on whatever file system it is."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder or self.root}/{pattern}")
         found = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
         return [str(status.getPath()) for status in found or []]
 
@@ -65,10 +75,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def create_if_absent(self, name: str, ddl: str) -> None:
+    def create_if_absent(self, name: str, ddl: str, partitioned_by: Sequence[str] = ()) -> None:
         """Create an empty Parquet table with the given column DDL; an existing table is untouched."""
+        parts = f"PARTITIONED BY ({', '.join(partitioned_by)}) " if partitioned_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet {parts}"
             f"LOCATION '{self._new_location(name)}'"
         )
 
@@ -79,20 +90,16 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")
         return rows.first()["data_type"]
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as a new version, then switch the table to it. Returns the stored table.
 
         ``df`` may read the table it replaces: the new version goes to a different folder. Earlier
-        versions stay where they are; nothing is deleted.
+        versions stay where they are; nothing is deleted. The table has the columns of ``df``, whatever
+        it had before.
         """
         path = self._new_location(name)
-        df.write.mode("errorifexists").parquet(path)
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
-        return self.read(name)
+        _by_partition(df, partitioned_by).mode("errorifexists").parquet(path)
+        return self.attach(name, path)
 
     def attach(self, name: str, location: str) -> DataFrame:
         """Register an existing version folder (for example from an earlier session) as ``name``.
@@ -101,15 +108,46 @@ class TableStore:
         :meth:`location` reported for the last completed version.
         """
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(self.qualified(name))
-        else:
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=location, source="parquet")
+            columns = lambda df: [(field.name, field.dataType) for field in df.schema]
+            partitioned = self.partition_columns(name) or self._glob("*=*", location)
+            if not partitioned and columns(self.read(name)) == columns(self.spark.read.parquet(location)):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(self.qualified(name))
+                return self.read(name)
+            # Only the entry goes; the files of a table with a location of its own stay.
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.catalog.createTable(f"{self.database}.{name}", path=location, source="parquet")
+        self._refresh(name)
         return self.read(name)
 
+    def _refresh(self, name: str) -> None:
+        """Make the catalog see new files and partitions."""
+        if self.partition_columns(name):
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows by column name; the table must exist. Returns the stored table."""
         target = self.read(name)
         df.select(*target.columns).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
+
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def append_partitions(self, name: str, df: DataFrame) -> None:
+        """Append rows to a partitioned table as new files; the job's commit publishes them all at once."""
+        _by_partition(df, self.partition_columns(name)).mode("append").parquet(self.location(name))
+        self._refresh(name)
+
+    def write_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for, and only those.
+
+        ``df`` may read the table: the new files are written beside it and take the place of the old ones
+        when all are complete, one partition after the other. Should the driver be lost in between, the
+        files not yet moved lie in the table's ``.spark-staging`` folder; run the load again.
+        """
+        writer = _by_partition(df, self.partition_columns(name)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location(name))
+        self._refresh(name)

@@ -6,6 +6,7 @@ import json
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from recordkit.operators.aggregate import user_stats
 from recordkit.operators.submissions import validate_user_bodies
@@ -105,3 +106,9 @@ def test_stats_empty_and_null_country(spark):
     row = user_stats(df).first()
     assert row.total_users == 4 and row.average_age == 6.0
     assert [(c.country, c.user_count) for c in row.top_countries] == [(None, 2), ("A", 1), ("Z", 1)]
+
+
+@pytest.mark.parametrize("job", [users.stats_after_insert, users.stats_by_day])
+def test_second_run_on_the_same_tables_adds_nobody(spark, sf001, tmp_path, job):
+    first, second = [sorted(map(str, job(spark, sf001, str(tmp_path)).collect())) for _ in range(2)]
+    assert first == second
