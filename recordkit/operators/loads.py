@@ -53,17 +53,16 @@ def load_upsert(current: DataFrame, incoming: DataFrame, failing: DataFrame | No
     return current.join(incoming.select(*KEY), KEY, "left_anti").select(*COLUMNS).unionByName(incoming.select(*COLUMNS))
 
 
-def load_upsert_changed(current: DataFrame, incoming: DataFrame, failing: DataFrame | None = None) -> DataFrame:
-    """Upsert that restamps only new or revised keys (null differs from a number, equals null).
+def changed_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows with a new key or another value than the table has (null differs from a number, equals
+    null). Upserting only these leaves unchanged keys with their old lineage."""
+    held = current.select(*KEY, F.struct("cpi").alias("_held"))
+    return incoming.join(held, KEY, "left").where("_held is null or not (_held.cpi <=> cpi)").select(*incoming.columns)
 
-    One full outer join decides every key: the incoming row wins when the key is new or its value
-    changed, otherwise the current row stays with its old lineage.
-    """
-    c = current.select(*KEY, *[F.col(x).alias(f"c_{x}") for x in COLUMNS[2:]], F.lit(True).alias("_in_c"))
-    i = incoming.select(*KEY, *[F.col(x).alias(f"i_{x}") for x in COLUMNS[2:]], F.lit(True).alias("_in_i"))
-    j = c.join(i, KEY, "full_outer")
-    take_new = j["_in_i"].isNotNull() & (j["_in_c"].isNull() | ~j["c_cpi"].eqNullSafe(j["i_cpi"]))
-    return j.select(*KEY, *[F.when(take_new, F.col(f"i_{x}")).otherwise(F.col(f"c_{x}")).alias(x) for x in COLUMNS[2:]])
+
+def load_upsert_changed(current: DataFrame, incoming: DataFrame, failing: DataFrame | None = None) -> DataFrame:
+    """Upsert that restamps only new or revised keys."""
+    return load_upsert(current, changed_rows(current, incoming))
 
 
 LOADERS: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]] = {

@@ -1,7 +1,8 @@
 """Jobs over the index releases (``index_releases`` catalog, ``index_vintages`` lines, ``snapshot_pulls`` log).
 
 The three target tables ``index_append``, ``index_trunc`` and ``index_inc`` are keyed by
-``(series_code, dates)`` and hold ``cpi`` with lineage (``source_vintage``, ``loaded_at``). A load
+``(series_code, dates)`` and hold ``cpi`` with lineage (``source_vintage``, ``loaded_at``). They are
+partitioned by a hash of the series, so that a load writes only what changes. A load
 resolves the release current at the pull date, normalizes it, key-checks every series (failing
 series are skipped and keep their rows), stamps it and applies one method. Only the chosen release
 date reaches the driver; scans, checks, joins and writes run on executors, and every table switch
@@ -28,9 +29,9 @@ from recordkit.operators.loads import (
     REPLAY_DDL,
     TARGET_DDL,
     apply_pulls,
+    changed_rows,
     check_method,
     judge_pulls,
-    load_upsert_changed,
     new_keys,
     stale_values,
 )
@@ -121,16 +122,28 @@ FAILURES_DDL = "table_name STRING, method STRING, vintage STRING, series_code ST
 class IndexLoader:
     """Loads index releases into keyed target tables of a :class:`TableStore`.
 
+    Targets are partitioned by a hash of the series into ``parts``. An append only adds files. An upsert
+    rewrites the partitions of the series that it brings, or only those with a new or revised month if it
+    restamps nothing else. A truncate writes the whole table anew.
+
     Series whose snapshot fails the key check are skipped by every load; :meth:`flush_reports`
     records them in the ``index_load_failures`` table with the target, method and release they were
     skipped for, in one append for all loads of a job.
     """
 
-    def __init__(self, source: IndexSource, store: TableStore):
+    def __init__(self, source: IndexSource, store: TableStore, parts: int = 16):
         self.source = source
         self.store = store
+        self.parts = parts
         self._pending: list[DataFrame] = []
 
+    def read(self, table: str) -> DataFrame:
+        """The rows of a target table."""
+        return self.store.read(table).select(*COLUMNS)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*COLUMNS, F.pmod(F.xxhash64("series_code"), F.lit(self.parts)).cast("int").alias("part"))
+
     def _report(self, tables: tuple[str, ...], method: str, vintage: str, failing: DataFrame) -> None:
         for t in tables:
             self._pending.append(
@@ -159,14 +172,14 @@ class IndexLoader:
         """Create the targets if absent and reset each to the release current at ``pull_date``."""
         release_date, vintage = self.source.resolve(pull_date)
         for t in targets:
-            self.store.create_if_absent(t, TARGET_DDL)
+            self.store.create_if_absent(t, f"{TARGET_DDL}, part INT", ["part"])
         if len(targets) == 1:
-            snap = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at).select(*COLUMNS)
-            self.store.replace(targets[0], snap)
+            snap = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at)
+            self.store.replace(targets[0], self._placed(snap), ["part"])
         else:
             staged = self._stage_snapshot(release_date, vintage, loaded_at)
             for t in targets:
-                self.store.replace(t, staged)
+                self.store.replace(t, self._placed(staged), ["part"])
         failing = self.source.failing(release_date)
         self._report(targets, "init", vintage, failing)
         return LoadReport(",".join(targets), "init", vintage, failing)
@@ -175,23 +188,31 @@ class IndexLoader:
              only_changed: bool = False) -> LoadReport:
         """Apply the release current at ``pull_date`` to ``table`` by ``method``; returns the label.
 
-        The method is checked before anything is read or written, and the table switches to the
-        new version only after it is fully written, so a failed load leaves it intact.
+        The method is checked before anything is read or written, and new files take effect only after
+        all are written, so a failed load leaves the table intact.
         """
         check_method(method)
         loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
         release_date, vintage = self.source.resolve(pull_date)
         incoming = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at)
         failing = self.source.failing(release_date)
-        current = self.store.read(table)
-        if method == "inc" and only_changed:
-            nxt = load_upsert_changed(current, incoming)
+        if method == "append":
+            self.store.append_partitions(table, self._placed(new_keys(self.read(table), incoming)))
+        elif method == "trunc":
+            self.store.replace(table, self._placed(LOADERS[method](self.read(table), incoming, failing)), ["part"])
         else:
-            nxt = LOADERS[method](current, incoming, failing)
-        self.store.replace(table, nxt.select(*COLUMNS))
+            self._upsert(table, incoming, only_changed)
         self._report((table,), method, vintage, failing)
         return LoadReport(table, method, vintage, failing)
 
+    def _upsert(self, table: str, incoming: DataFrame, only_changed: bool) -> None:
+        incoming = self._placed(changed_rows(self.read(table), incoming) if only_changed else incoming).checkpoint()
+        # As many numbers as there are partitions, at most.
+        touched = [r.part for r in incoming.select("part").distinct().collect()]
+        if touched:
+            current = self.store.read(table).where(F.col("part").isin(touched))
+            self.store.write_partitions(table, self._placed(LOADERS["inc"](current, incoming, None)))
+
 
 def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
     source = IndexSource.from_dir(spark, data_dir)
@@ -200,9 +221,12 @@ def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLo
 
 def _initialized(spark: SparkSession, data_dir: str, work_dir: str | None,
                  targets: tuple[str, ...] = TARGETS) -> IndexLoader:
-    """A loader whose ``targets`` are reset to the release current at the default pull date."""
+    """A loader whose ``targets`` exist: as earlier runs left them in ``work_dir``, or else started with the
+    release current at the default pull date."""
     loader = _loader(spark, data_dir, work_dir)
-    loader.initialize(targets=targets)
+    absent = tuple(t for t in targets if not loader.store.exists(t))
+    if absent:
+        loader.initialize(targets=absent)
     return loader
 
 
@@ -220,7 +244,8 @@ def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initialize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create and reset the three targets to the release current at 2024-01-15; all rows, tagged."""
-    loader = _initialized(spark, data_dir, work_dir)
+    loader = _loader(spark, data_dir, work_dir)
+    loader.initialize()
     loader.flush_reports()
     return _tagged(loader.store)
 
@@ -239,38 +264,38 @@ def _load_one(spark: SparkSession, data_dir: str, work_dir: str | None, table: s
     loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, UPDATE_PULL, UPDATE_LOAD_TIME, only_changed=only_changed)
     loader.flush_reports()
-    return loader.store.read(table)
+    return loader.read(table)
 
 
 def load_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Initialize, then append the release current at 2025-02-15: only unseen months are inserted."""
+    """Append the release current at 2025-02-15: only unseen months are inserted."""
     return _load_one(spark, data_dir, work_dir, "index_append", "append")
 
 
 def load_truncate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Initialize, then truncate and reload with the release current at 2025-02-15."""
+    """Truncate and reload with the release current at 2025-02-15."""
     return _load_one(spark, data_dir, work_dir, "index_trunc", "trunc")
 
 
 def load_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Initialize, then upsert the release current at 2025-02-15, restamping every matched month."""
+    """Upsert the release current at 2025-02-15, restamping every matched month."""
     return _load_one(spark, data_dir, work_dir, "index_inc", "inc")
 
 
 def load_upsert_changed_only(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Initialize, then upsert the 2025-02-15 release restamping only new or revised months."""
+    """Upsert the 2025-02-15 release restamping only new or revised months."""
     return _load_one(spark, data_dir, work_dir, "index_inc", "inc", only_changed=True)
 
 
 def load_by_method(spark: SparkSession, data_dir: str, method: str = "inc", pull_date: object = UPDATE_PULL,
                    loaded_at: datetime = UPDATE_LOAD_TIME, work_dir: str | None = None) -> DataFrame:
-    """One pull end to end by a named method ('append', 'trunc' or 'inc') after initialization."""
+    """One pull end to end by a named method ('append', 'trunc' or 'inc'), into the table of earlier runs if there is one."""
     check_method(method)
     table = {"append": "index_append", "trunc": "index_trunc", "inc": "index_inc"}[method]
     loader = _initialized(spark, data_dir, work_dir, (table,))
     loader.load(table, method, pull_date, loaded_at)
     loader.flush_reports()
-    return loader.store.read(table)
+    return loader.read(table)
 
 
 def compare_load_methods(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = 5) -> DataFrame:
@@ -281,7 +306,7 @@ def compare_load_methods(spark: SparkSession, data_dir: str, work_dir: str | Non
     loader.flush_reports()
     frames = []
     for t in TARGETS:
-        rows = loader.store.read(t).withColumn("table_name", F.lit(t))
+        rows = loader.read(t).withColumn("table_name", F.lit(t))
         sizes = rows.groupBy("table_name", "series_code").agg(F.count(F.lit(1)).alias("series_rows"))
         tail = top_per_group(rows, ["table_name", "series_code"], [F.col("dates").desc()], k, "tail_rank")
         frames.append(tail.join(sizes, ["table_name", "series_code"]))
@@ -312,7 +337,7 @@ def table_ordered(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """The initialized ``index_trunc`` table whole, with its position by series then month."""
     loader = _initialized(spark, data_dir, work_dir, ("index_trunc",))
     loader.flush_reports()
-    return with_positions(loader.store.read("index_trunc"), ["series_code", "dates"])
+    return with_positions(loader.read("index_trunc"), ["series_code", "dates"])
 
 
 def pulls_resolve_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +463,7 @@ def new_keys_candidates(spark: SparkSession, data_dir: str, work_dir: str | None
     loader = _initialized(spark, data_dir, work_dir, ("index_append",))
     loader.flush_reports()
     release_date, _ = loader.source.resolve(UPDATE_PULL)
-    return new_keys(loader.store.read("index_append"), loader.source.snapshot(release_date)).select(
+    return new_keys(loader.read("index_append"), loader.source.snapshot(release_date)).select(
         "series_code", "dates", "cpi"
     )
 
@@ -449,7 +474,7 @@ def append_stale_values(spark: SparkSession, data_dir: str, work_dir: str | None
     report = loader.load("index_append", "append", UPDATE_PULL, UPDATE_LOAD_TIME)
     loader.flush_reports()
     release_date, _ = loader.source.resolve(UPDATE_PULL)
-    return stale_values(loader.store.read(report.table), loader.source.snapshot(release_date))
+    return stale_values(loader.read(report.table), loader.source.snapshot(release_date))
 
 
 def value_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

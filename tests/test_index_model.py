@@ -140,3 +140,43 @@ def test_repeated_and_older_pulls_last_load_wins(spark, odd, model, tmp_path):
         loader.load("index_inc", method, pull.isoformat(), at)
         state = model.load(state, method, pull=pull, at=at)
         assert _table(loader.store.read("index_inc")) == state
+
+
+def test_loads_write_only_what_changes(spark, odd, tmp_path):
+    """One series is revised in a made-up release; the files of all other partitions stay."""
+    from pyspark.sql import functions as F
+
+    from recordkit.plans.index import IndexLoader, IndexSource
+    from recordkit.sources import TableStore
+
+    rows = [(f"S{s}", date(2024, 1, 1), f"2023:{m:02d}", str(s + m)) for s in range(20) for m in range(1, 13)]
+    rows += [("S7", date(2024, 2, 1), f"2023:{m:02d}", str(7 + m if m < 12 else 99)) for m in range(1, 13)] + [("S7", date(2024, 2, 1), "2024:01", "5")]
+    rows += [("S7", date(2024, 3, 1), f"2023:{m:02d}", str(7 + m if m < 12 else 99)) for m in range(1, 13)]
+    lines = spark.createDataFrame(rows, "series_code string, release_date date, period string, value_text string")
+    releases = spark.createDataFrame([(date(2024, m, 1),) for m in (1, 2, 3)], "release_date date")
+    files = lambda store, t: {(r.part, r.f) for r in store.read(t).select("part", F.col("_metadata.file_path").alias("f")).distinct().collect()}
+
+    loader = IndexLoader(IndexSource(spark, lines, releases), TableStore(spark, str(tmp_path)))
+    loader.initialize("2024-01-01", targets=("index_append", "index_inc", "index_trunc"))
+    own = loader.store.read("index_inc").where("series_code = 'S7'").first().part
+    for table, method, only_changed in (("index_append", "append", False), ("index_inc", "inc", False), ("index_trunc", "inc", True)):
+        before = files(loader.store, table)
+        loader.load(table, method, "2024-02-01", index.UPDATE_LOAD_TIME, only_changed=only_changed)
+        after = files(loader.store, table)
+        assert {f for f in before if f[0] != own} == {f for f in after if f[0] != own}
+        assert (before < after) if method == "append" else before != after
+        values = {(r.series_code, r.dates): (r.cpi, r.source_vintage) for r in loader.read(table).collect()}
+        assert len(values) == 241 and values["S7", "2024:01"] == (5.0, "2024-02-01")
+        assert values["S7", "2023:12"] == ((19.0, "2024-01-01") if method == "append" else (99.0, "2024-02-01"))
+        assert values["S7", "2023:01"][1] == ("2024-02-01" if method == "inc" and not only_changed else "2024-01-01")
+    # Nothing is new in the third release.
+    before = files(loader.store, "index_trunc")
+    loader.load("index_trunc", "inc", "2024-03-01", only_changed=True)
+    assert files(loader.store, "index_trunc") == before
+
+
+def test_load_goes_on_with_tables_of_an_earlier_run(spark, odd, model, tmp_path):
+    first = _table(index.load_by_method(spark, odd, "append", "2024-07-15", index.UPDATE_LOAD_TIME, str(tmp_path)))
+    assert first == model.load(model.initialize(), "append", pull=date(2024, 7, 15), at=index.UPDATE_LOAD_TIME)
+    again = _table(index.load_by_method(spark, odd, "append", "2025-02-15", index.UPDATE_LOAD_TIME, str(tmp_path)))
+    assert again == model.load(first, "append", pull=date(2025, 2, 15), at=index.UPDATE_LOAD_TIME)
