@@ -119,23 +119,16 @@ FAILURES_TABLE = "index_load_failures"
 FAILURES_DDL = "table_name STRING, method STRING, vintage STRING, series_code STRING"
 
 
-class IndexLoader:
-    """Loads index releases into keyed target tables of a :class:`TableStore`.
+class IndexTables:
+    """Keyed index tables in a :class:`TableStore`, partitioned by a hash of the series into ``parts``."""
 
-    Targets are partitioned by a hash of the series into ``parts``. An append only adds files. An upsert
-    rewrites the partitions of the series that it brings, or only those with a new or revised month if it
-    restamps nothing else. A truncate writes the whole table anew.
-
-    Series whose snapshot fails the key check are skipped by every load; :meth:`flush_reports`
-    records them in the ``index_load_failures`` table with the target, method and release they were
-    skipped for, in one append for all loads of a job.
-    """
-
-    def __init__(self, source: IndexSource, store: TableStore, parts: int = 16):
-        self.source = source
+    def __init__(self, store: TableStore, parts: int = 16):
         self.store = store
         self.parts = parts
-        self._pending: list[DataFrame] = []
+
+    def create(self, table: str) -> None:
+        """Create an empty table unless it exists."""
+        self.store.create_if_absent(table, f"{TARGET_DDL}, part INT", ["part"])
 
     def read(self, table: str) -> DataFrame:
         """The rows of a target table."""
@@ -144,6 +137,32 @@ class IndexLoader:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*COLUMNS, F.pmod(F.xxhash64("series_code"), F.lit(self.parts)).cast("int").alias("part"))
 
+    def upsert(self, table: str, incoming: DataFrame, only_changed: bool = False) -> None:
+        """Upsert stamped rows, one per key; partitions of series that they lack are not touched."""
+        incoming = self._placed(changed_rows(self.read(table), incoming) if only_changed else incoming).checkpoint()
+        # As many numbers as there are partitions, at most.
+        touched = [r.part for r in incoming.select("part").distinct().collect()]
+        if touched:
+            current = self.store.read(table).where(F.col("part").isin(touched))
+            self.store.write_partitions(table, self._placed(LOADERS["inc"](current, incoming, None)))
+
+
+class IndexLoader(IndexTables):
+    """Loads index releases into keyed target tables.
+
+    An append only adds files. An upsert rewrites the partitions of the series that it brings, or only
+    those with a new or revised month if it restamps nothing else. A truncate writes the whole table anew.
+
+    Series whose snapshot fails the key check are skipped by every load; :meth:`flush_reports`
+    records them in the ``index_load_failures`` table with the target, method and release they were
+    skipped for, in one append for all loads of a job.
+    """
+
+    def __init__(self, source: IndexSource, store: TableStore, parts: int = 16):
+        super().__init__(store, parts)
+        self.source = source
+        self._pending: list[DataFrame] = []
+
     def _report(self, tables: tuple[str, ...], method: str, vintage: str, failing: DataFrame) -> None:
         for t in tables:
             self._pending.append(
@@ -172,7 +191,7 @@ class IndexLoader:
         """Create the targets if absent and reset each to the release current at ``pull_date``."""
         release_date, vintage = self.source.resolve(pull_date)
         for t in targets:
-            self.store.create_if_absent(t, f"{TARGET_DDL}, part INT", ["part"])
+            self.create(t)
         if len(targets) == 1:
             snap = stamp_lineage(self.source.snapshot(release_date), vintage, loaded_at)
             self.store.replace(targets[0], self._placed(snap), ["part"])
@@ -201,17 +220,10 @@ class IndexLoader:
         elif method == "trunc":
             self.store.replace(table, self._placed(LOADERS[method](self.read(table), incoming, failing)), ["part"])
         else:
-            self._upsert(table, incoming, only_changed)
+            self.upsert(table, incoming, only_changed)
         self._report((table,), method, vintage, failing)
         return LoadReport(table, method, vintage, failing)
 
-    def _upsert(self, table: str, incoming: DataFrame, only_changed: bool) -> None:
-        incoming = self._placed(changed_rows(self.read(table), incoming) if only_changed else incoming).checkpoint()
-        # As many numbers as there are partitions, at most.
-        touched = [r.part for r in incoming.select("part").distinct().collect()]
-        if touched:
-            current = self.store.read(table).where(F.col("part").isin(touched))
-            self.store.write_partitions(table, self._placed(LOADERS["inc"](current, incoming, None)))
 
 
 def _loader(spark: SparkSession, data_dir: str, work_dir: str | None) -> IndexLoader:
