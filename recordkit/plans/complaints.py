@@ -9,7 +9,7 @@ Grouped counts are partial-then-final aggregates; distinct counts are planned as
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_timestamp, strip_ws
@@ -19,10 +19,11 @@ from recordkit.operators.model import majority_label_model
 from recordkit.operators.profile import distinct_surplus, min_max, missing_share, profile_columns, profile_shape
 from recordkit.operators.quality import run_checks
 from recordkit.operators.query import top_rows
-from recordkit.operators.sketch import approx_distinct, heavy_hitters
+from recordkit.operators.sketch import KLL_SIZE, approx_distinct, distribution_gap, heavy_hitters, id_sketches, sketch_overlap
 from recordkit.plans import _sql
 from recordkit.sources import (
     TableStore,
+    read_csv_files,
     read_jsonl_export,
     read_table,
     require_columns,
@@ -333,6 +334,57 @@ def late_rows_by_year(spark: SparkSession, data_dir: str, late_after_days: int =
     )
 
 
+
+def delivery_overlap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Estimated complaint ids per year in the export, in the published files, in both, and only in the files.
+
+    Each delivery is summarized once, as one sketch per year in a table of its own; later runs on the same
+    tables compare the summaries and read no rows.
+    """
+    store = _store(spark, work_dir)
+    files = lambda: read_csv_files(read_table(spark, data_dir, "complaint_files").select("file_id", "content"), COMPLAINT_REQUIRED).where("rejected is null")
+    found = []
+    for name, rows in (("complaint_ids_of_export", lambda: _raw(spark, data_dir)), ("complaint_ids_of_files", files)):
+        if not store.exists(name):
+            store.replace(name, id_sketches(rows().withColumn("complaint_year", _year()), "complaint_year", "full_complaint_id"))
+        found.append(store.read(name))
+    return sketch_overlap(*found, "complaint_year").select(
+        "complaint_year", F.col("old_ids").alias("export_ids"), F.col("new_ids").alias("file_ids"), "shared_ids", F.col("added_ids").alias("new_ids")
+    )
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How far year, precinct and reporting lag of each month's rows have shifted from the delivery before.
+
+    ``gap`` is the largest difference between the two distributions: 0 for equal ones, 1 where they do not
+    overlap, null where there is nothing to compare. Every month is kept as one sketch per measure; a later
+    run on the same tables reads only the rows from the latest month on.
+    """
+    store, name = _store(spark, work_dir), "complaint_value_sketches"
+    rows, kept = _raw(spark, data_dir), None
+    if store.exists(name):
+        latest = store.read(name).agg(F.max("delivery_month")).first()[0]
+        kept = store.read(name).where(F.col("delivery_month") < F.lit(latest))
+        rows = rows.where(F.col("extracted_at") >= F.lit(latest).cast("timestamp_ntz"))
+    clean_rows = clean_complaints(rows)
+    measures = {
+        "complaint_year_number": F.col("complaint_year_number"), "complaint_precinct_code": F.col("complaint_precinct_code"),
+        "lag_days": F.datediff("extracted_at", "record_create_date").cast("double"),
+    }
+    values = clean_rows.select(
+        F.trunc("extracted_at", "month").alias("delivery_month"),
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()])).alias("one"),
+    ).select("delivery_month", "one.*")
+    sketches = values.groupBy("delivery_month", "measure").agg(
+        F.count("value").alias("value_count"), F.kll_sketch_agg_double("value", KLL_SIZE).alias("spread")
+    )
+    stored = store.replace(name, sketches if kept is None else kept.union(sketches))
+    # One row per month and measure.
+    before = Window.partitionBy("measure").orderBy("delivery_month")
+    pairs = stored.withColumns({"_spread": F.lag("spread").over(before), "_count": F.lag("value_count").over(before)})
+    gap = F.when((F.col("value_count") > 0) & (F.col("_count") > 0), distribution_gap("spread", "_spread"))
+    return pairs.select("delivery_month", "measure", "value_count", gap.alias("gap"))
+
 # Reference SQL (DuckDB) for the jobs above, over a view named complaint_records.
 _YEAR = _sql.lenient_double("complaint_year_number")
 _MONTH = _sql.lenient_double("month_number")
