@@ -52,7 +52,7 @@ from recordkit.operators.vintages import (
     yearly_change,
 )
 from recordkit.plans import _sql
-from recordkit.sources import TableStore, read_table, shared_work_dir, store_csv_files
+from recordkit.sources import TableStore, read_csv_files, read_table, shared_work_dir, store_csv_files
 
 TARGETS = ("index_append", "index_trunc", "index_inc")
 INITIAL_PULL = "2024-01-15"
@@ -451,6 +451,29 @@ def ingest_release_files(spark: SparkSession, data_dir: str, work_dir: str | Non
     return lines
 
 
+def catalog_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered index lines whose release date changes, appears or disappears under a proposed catalog.
+
+    Both proposals are compared with the current catalog by file name first; only the files whose date
+    differs are then parsed.
+    """
+    dates = lambda table: read_table(spark, data_dir, table).groupBy("file_name").agg(F.max("release_date").alias("release_date"))
+    files = read_table(spark, data_dir, "index_release_files")
+    dated = files.select("file_id", "file_name").join(dates("index_releases").withColumnRenamed("release_date", "old_release_date"), "file_name", "left")
+    moved = None
+    for name in ("draft", "redraft"):
+        new = dates(f"index_catalog_{name}").withColumnRenamed("release_date", "new_release_date")
+        one = dated.join(new, "file_name", "left").where("not (old_release_date <=> new_release_date)").withColumn("catalog", F.lit(name))
+        moved = one if moved is None else moved.union(one)
+    moved = moved.drop("file_name").checkpoint()
+    status = F.when(F.col("old_release_date").isNull(), "gained").when(F.col("new_release_date").isNull(), "lost").otherwise("changed")
+    records = read_csv_files(files.join(moved.select("file_id").distinct(), "file_id", "left_semi"), ["date", "cpi"]).where("rejected is null")
+    months = strip_ws(F.col("date"))
+    return records.withColumn("dates", F.when(months != "", months)).join(moved, "file_id").select(
+        "catalog", "file_id", "record_number", "series_code", "dates", "old_release_date", "new_release_date", status.alias("status")
+    )
+
+
 def load_all_releases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Initialize the three tables with the first release, then load every later one into them.
 
