@@ -7,6 +7,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordkit.operators.query import filter_equal_text
@@ -60,3 +61,17 @@ def test_csv_keeps_numbers_and_text(spark, tmp_path):
     assert [tuple(r) for r in typed.collect()] == [(44, 1.5, "x"), (12, None, None), (7, None, "y")]
     text = read_csv(spark, str(tmp_path / "a.csv"), infer=False)
     assert [r.Code for r in text.collect()] == ["044", "0012", "7"]
+
+
+@pytest.mark.parametrize("setting", ["true", "false"])
+def test_repeated_member_counts_with_its_last_value(spark, setting):
+    """The bodies are made up for the test."""
+    bodies = ['{"username":"","username":"ann","age":1,"age":30,"country":"Peru"}', '{"username":"ann","age":30,"country":"Peru","country":null}',
+              '{"username":"a","age":3,"country":"x","note":{"k":1,"k":[2]}}', '"{\\"username\\":\\"a\\",\\"age\\":3,\\"country\\":\\"x\\"}"']
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", setting)
+    try:
+        found = validate_user_bodies(spark.createDataFrame(enumerate(bodies), "i int, body string")).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
+    assert [(r.username, r.age, r.reject_reason) for r in found] == [("ann", 30, None), (None, None, "missing_country"), ("a", 3, None), (None, None, "bad_json")]
