@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -11,9 +12,6 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.storage import stored
 
-# Most cells of the table of counts, which is drawn on the driver and sent to every executor.
-CELLS = 1_000_000
-
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
     """Good items among ``draws`` taken without replacement, for counts of any size.
@@ -58,10 +56,11 @@ def uniform_shards(df: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     rows like any other; an empty table gives an empty result.
 
     Every partition orders its rows at random and is written once, so that a lost executor cannot
-    change the draw. How many rows go from each partition to each part of a shard is drawn from the
-    multivariate hypergeometric law, which is what a uniform shuffle of all rows would give. A
-    partition sends off its random order in runs of those lengths, and each part is ordered at random
-    again. Parts keep a shard's rows from landing in a single task.
+    change the draw. How many rows go from each partition to each shard is drawn from the multivariate
+    hypergeometric law, which is what a uniform shuffle of all rows would give. A partition sends off
+    its random order in runs of those lengths. Within a shard each row falls into a random part, and
+    each part is ordered at random again, so that a shard is sorted by as many tasks as the session has
+    shuffle partitions for it, however many partitions the input has.
     """
     local = df.drop("shard", "slot").select(F.struct("*").alias("row"), F.spark_partition_id().alias("source"), F.rand(seed).alias("key"))
     local = stored(
@@ -71,20 +70,20 @@ def uniform_shards(df: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:
     )
     sources = sorted(tuple(r) for r in local.groupBy("source").count().collect())
     total = sum(count for _, count in sources)
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(width, CELLS // max(1, len(sources))) // shards)
-
-    sizes, starts = [], []
-    for shard in range(shards):
-        size = total // shards + (shard < total % shards)
-        part_sizes = [size // parts + (i < size % parts) for i in range(parts)]
-        starts += [sum(part_sizes[:i]) for i in range(parts)]
-        sizes += part_sizes
+    sizes = [total // shards + (shard < total % shards) for shard in range(shards)]
     matrix = communication_matrix([count for _, count in sources], sizes, seed)
     runs = json.dumps([{"source": s, "ends": np.cumsum(line).tolist()} for (s, _), line in zip(sources, matrix)])
     ends = df.sparkSession.range(1).select(F.inline(F.from_json(F.lit(runs), "array<struct<source:int,ends:array<long>>>")))
 
-    sent = local.join(F.broadcast(ends), "source").withColumn("part", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
-    order = Window.partitionBy("part").orderBy(F.xxhash64(F.lit(seed), "source", "rank"), "source", "rank")
-    slot = F.lit(starts)[F.col("part")] + F.row_number().over(order) - 1
-    return sent.select("row.*", F.floor(F.col("part") / parts).cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    sent = local.join(F.broadcast(ends), "source").withColumns({
+        "shard": F.size(F.filter("ends", lambda end: end <= F.col("rank"))),
+        "part": F.pmod(F.xxhash64(F.lit(seed + 1), "source", "rank"), F.lit(parts)).cast("int"),
+    })
+    filled = {(shard, part): count for shard, part, count in sent.groupBy("shard", "part").count().collect()}
+    starts = []
+    for shard in range(shards):
+        starts += accumulate((filled.get((shard, part), 0) for part in range(parts - 1)), initial=0)
+    order = Window.partitionBy("shard", "part").orderBy(F.xxhash64(F.lit(seed), "source", "rank"), "source", "rank")
+    slot = F.lit(starts)[F.col("shard") * parts + F.col("part")] + F.row_number().over(order) - 1
+    return sent.select("row.*", "shard", slot.cast("long").alias("slot"))
