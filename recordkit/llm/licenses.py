@@ -1,11 +1,17 @@
-"""Licence statements in documents, found by the words that name a licence and compared with usual notices."""
+"""Licence statements in documents, found by how well each licence's usual wording compresses a passage.
+
+Blocks of text around words that hint at a licence are compressed with the wording of every licence as
+a raw dictionary. The licences are ranked by the bytes that this saves, and going down the ranking their
+notices are compared with the text word by word, which confirms them or not.
+"""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import product
 
 import pandas as pd
@@ -86,7 +92,7 @@ def _templates() -> Iterator[tuple[str, str]]:
     yield from NOTICES
     yield from _program_notices()
     for licence, names in [*NAMES.items(), *_creative_commons(), *_gnu()]:
-        yield licence, f"{{SPDX-License-Identifier: {licence}}}"
+        yield from ((licence, f"{{{label}: {licence}}}") for label in ("SPDX-License-Identifier", "License"))
         yield from ((licence, f"{frame} {{{name}}}") for name in names for frame in _FRAMES)
 
 
@@ -96,6 +102,12 @@ CUES = (
     r"(?i)licen[cs]e|gpl|[me]pl[\W_]|bsd|apache|mit[\W_]+0|cc[\W_]+by|cc0|creative[\W_]+commons|permission[\W_]+(?:is|to)[\W_]"
     r"|redistribution[\W_]+and|without[\W_]+warranties|free[\W_]+and[\W_]+unencumbered"
 )
+# Words of a block before and after its hints, and the most words between its first and last hint.
+BEFORE, AFTER, LONGEST = 12, 24, 96
+# The compression level that finds the shortest repeats, down to three bytes.
+LEVEL = 19
+# What turns a statement into its opposite, at most one word before it.
+_NEGATED = re.compile(r"(?i)(?:\b(?:not|never|no|nor)|n['\u2019]t)(?:\s+[^\W_]+)?\s+$")
 # A word without the marks around it; marks alone (bullets, table bars, comment signs) are no words.
 _WORD = re.compile(r"([^\W_]+(?:\.[^\W_]+)*\+?)[.:]?")
 
@@ -147,11 +159,8 @@ class Template:
         self.at = len(_words(text[: text.index("{")]))
         self.before, self.after = self.words[: self.at][::-1], self.words[self.at + len(self.phrases[0]) :]
         self.most = int(most_changed * len(self.words) + 1e-9)
-
-    @cached_property
-    def primed(self) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(self.text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=3, dict_data=known)
+        # "License: MIT" is a label, "license mit" may be anything.
+        self.label = ":" in re.search(r"{(.*?)}", text)[1]
 
     def fit(self, words: list[str], at: int) -> tuple[int, int, int] | None:
         """Changed words, start and end of the closest wording around the naming phrase at ``at``; None if none is close."""
@@ -174,62 +183,109 @@ class Template:
         return reach
 
 
+class Licence:
+    """The notices of one licence, and a compressor that knows their wording."""
+
+    def __init__(self, name: str, templates: list[Template]):
+        self.name = name
+        self.named = defaultdict(lambda: defaultdict(list))
+        for template in templates:
+            self.named[template.phrases[0][0]][template.phrases[0]].append(template)
+        # Names come in many frames; each name and each frame is needed once.
+        wording = dict.fromkeys(" ".join(part) for t in templates for part in (t.words[: t.at], t.words[t.at :]))
+        known = zstandard.ZstdCompressionDict("\n".join(wording).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=LEVEL)
+        self.primed = zstandard.ZstdCompressor(dict_data=known, write_content_size=False)
+
+    def confirm(self, words: list[str], first: int, last: int) -> Iterator[tuple[int, int, int, Template]]:
+        """Changed less explained words, start, end and template of each wording named in words ``first`` to ``last``."""
+        for at in range(first, last):
+            for phrase, templates in self.named.get(words[at], {}).items():
+                if tuple(words[at : at + len(phrase)]) == phrase:
+                    for template in templates:
+                        if fit := template.fit(words, at):
+                            changed, start, end = fit
+                            yield 2 * changed - len(template.words), start, end, template
+
+
 class LicenseMatcher:
     """Finds the wording of templates in texts."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]], most_changed: float):
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.named = defaultdict(lambda: defaultdict(list))
+    def __init__(self, templates: Iterable[tuple[str, str]], cues: str, most_changed: float):
+        self.plain, self.cues = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False), re.compile(cues)
+        by_name = defaultdict(list)
         for name, text in templates:
-            template = Template(name, text, most_changed)
-            self.named[template.phrases[0][0]][template.phrases[0]].append(template)
+            by_name[name].append(Template(name, text, most_changed))
+        self.licences = [Licence(*item) for item in by_name.items()]
+
+    def blocks(self, text: str, starts: list[int]) -> Iterator[tuple[int, int]]:
+        """First and last word of the stretches around hints; words start at ``starts``. Every hint is in one."""
+        first = last = None
+        for cue in self.cues.finditer(text):
+            at = max(0, bisect_right(starts, cue.start()) - 1)
+            if first is not None and (at > last + AFTER or at > first + LONGEST):
+                yield max(0, first - BEFORE), min(len(starts), last + AFTER)
+                first = None
+            first, last = at if first is None else first, at
+        if first is not None:
+            yield max(0, first - BEFORE), min(len(starts), last + AFTER)
+
+    def rank(self, block: str) -> list[tuple[int, float, Licence]]:
+        """Bytes saved and their share of the compressed size for every licence, most first."""
+        data = block.encode("utf-8", "replace")
+        plain = len(self.plain.compress(data))
+        saved = [(plain - len(licence.primed.compress(data)), licence) for licence in self.licences]
+        return sorted(((n, n / plain, licence) for n, licence in saved), key=lambda s: -s[0])
 
     def find(self, text: str) -> Iterator[tuple]:
         """Licence, start, end, saved share of the compressed size, and words missing and added of each statement.
 
-        Of overlapping wordings the one that explains most words counts.
+        Of overlapping wordings the one of the licence that saves most bytes counts, then the one that
+        explains most words.
         """
         places = list(_WORD.finditer(text))
         words = [_key(m[1]) for m in places]
-        fits = []
-        for at, word in enumerate(words):
-            for phrase, templates in self.named.get(word, {}).items():
-                if tuple(words[at : at + len(phrase)]) == phrase:
-                    for template in templates:
-                        if fit := template.fit(words, at):
-                            changed, start, end = fit
-                            fits.append((2 * changed - len(template.words), start, end, template))
         taken: set[int] = set()
-        for _, start, end, template in sorted(fits, key=lambda f: f[:3]):
-            if taken.isdisjoint(range(start, end)):
+        for first_word, last_word in self.blocks(text, [m.start() for m in places]):
+            fits = [
+                (-saved, explained, start, end, share, template)
+                for saved, share, licence in self.rank(" ".join(words[first_word:last_word]))
+                for explained, start, end, template in licence.confirm(words, first_word, last_word)
+            ]
+            for *_, start, end, share, template in sorted(fits, key=lambda f: f[:4]):
+                first, last = places[start].start(), places[end - 1].end()
+                if not taken.isdisjoint(range(start, end)) or (template.label and ":" not in text[first:last]):
+                    continue
                 taken.update(range(start, end))
                 missing, added = _differences(template.words, words[start:end])
-                first, last = places[start].start(), places[end - 1].end()
-                block = " ".join(text[first:last].split()).encode("utf-8", "replace")
-                saved = 1 - len(template.primed.compress(block)) / len(self.plain.compress(block))
-                yield template.name, first, last, saved, [template.shown[i] for i in missing], [places[start + i][1] for i in added]
+                added = [places[start + i][1] for i in added]
+                if not _NEGATED.search(text[max(0, first - 60) : first]) and not any(_NEGATED.search(f"{word} ") for word in added):
+                    yield template.name, first, last, share, [template.shown[i] for i in missing], added
 
 
 @lru_cache(maxsize=1)
-def _matcher(templates: tuple[tuple[str, str], ...], most_changed: float) -> LicenseMatcher:
+def _matcher(templates: tuple[tuple[str, str], ...], cues: str, most_changed: float) -> LicenseMatcher:
     """A worker prepares the templates once for all of its tasks."""
-    return LicenseMatcher(templates, most_changed)
+    return LicenseMatcher(templates, cues, most_changed)
 
 
 def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, cues: str = CUES, most_changed: float = 0.2) -> DataFrame:
     """Every passage that words a licence like one of the ``templates``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The words that a template has in
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``cues`` matches whatever hints at
+    a licence; blocks are cut around it and every licence is tried on them, those whose wording saves most
+    bytes first. A licence counts where the text words one of its templates: the words that a template has in
     braces must all be there, side by side. Of all its words at most the share ``most_changed`` may be
     missing, added or replaced. Case, punctuation, line breaks and what stands before or after the
-    passage do not matter. Returns ``doc_id``, ``license``, ``start`` and ``end`` (characters),
-    ``saved`` (share of the compressed size that the template saves), ``missing`` and ``added`` words.
+    passage do not matter, except that a statement after "not", "never", "no" or "n't", with one word
+    between them at most, is none. Short labels such as "License: MIT" need their colon. Returns ``doc_id``, ``license``, ``start`` and ``end`` (characters),
+    ``saved`` (share of the block's compressed size that the licence's wording saves), ``missing`` and ``added`` words.
     Documents without such a passage, null and empty texts have no rows; repeated rows are reported
     repeatedly.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = _matcher(tuple(templates), most_changed)
+        matcher = _matcher(tuple(templates), cues, most_changed)
         for batch in batches:
             found = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"]) for match in matcher.find(text)]
             out = pd.DataFrame(found, columns=["doc_id", "license", "start", "end", "saved", "missing", "added"])
