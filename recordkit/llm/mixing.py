@@ -82,7 +82,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
         (F.shiftleft("coarse_cut", BITS) + F.coalesce("cut", F.lit(0))).alias("cut"),
     )
     mixed = _with(docs.withColumns({"size": word_count(F.col("text")), "_place": place}), small_side(stored(cuts)), ["source_size", "target", "whole", "cut"])
-    return mixed.withColumn("times", F.col("whole") + (F.col("_place") < F.col("cut")).cast("int")).drop("_place", "whole", "cut")
+    times = F.least(F.lit(max_repeats), F.col("whole") + (F.col("_place") < F.col("cut")).cast("int"))
+    return mixed.withColumn("times", times).drop("_place", "whole", "cut")
 
 
 def _threshold(buckets: DataFrame, fits: Column) -> DataFrame:
