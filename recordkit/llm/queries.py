@@ -72,7 +72,7 @@ def document_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents kept when resampling towards the texts labelled good."""
-    return resample_by_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return resample_by_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), temperature=0.05)
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,16 +84,19 @@ def decision_level(weights: np.ndarray, good: np.ndarray) -> float:
     return float(weights[best] if best + 1 == len(weights) else (weights[best] + weights[best + 1]) / 2)
 
 
-def resample_by_quality(docs: DataFrame, labels: DataFrame, temperature: float = 0.001, max_labelled: int = 20_000, seed: int = 3) -> DataFrame:
+def resample_by_quality(docs: DataFrame, labels: DataFrame, keep: int | None = None, temperature: float = 0.001, max_labelled: int = 20_000, seed: int = 3) -> DataFrame:
     """Choose the documents that look like the labelled good ones, by Gumbel top-k on importance weights.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1 good, 0 bad).
-    Every document's weight gets Gumbel noise times ``temperature`` and the k highest are kept, which
-    samples without replacement in proportion to the weights; the low default leaves chance only what
-    lies close to the level. k is the number of documents whose weight reaches the level that best
-    splits the labelled rows. Returns ``doc_id``, ``weight`` and ``kept``, one row per input row.
-
-    Without labels of both kinds everything is kept. Texts too short to judge are kept, as are nulls.
+    Every document's weight gets Gumbel noise times ``temperature`` and the ``keep`` highest are kept,
+    which samples without replacement in proportion to exp(weight / temperature). A low temperature
+    leaves chance only what lies close to the cut. Without ``keep`` it is the number of documents whose
+    weight reaches the level that best splits the labelled rows. Returns ``doc_id``, ``weight`` and
+    ``kept``, one row per input row.
+
+    Without labels of both kinds and without ``keep`` everything is kept. Texts too short to judge are
+    kept, as are nulls, and count towards ``keep``. Repeated rows get the same noise; rows that tie at
+    the cut are all kept.
     """
     weighed = stored(quality_weights(docs, labels, max_labelled))
     judged = weighed.where("quality is not null and grams > 0").select("weight", "quality").toPandas()
@@ -101,7 +104,7 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, temperature: float =
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "weight"), 11) + 0.5) / float(1 << 53)
     score = F.when(F.col("grams") > 0, F.col("weight") - temperature * F.log(-F.log(uniform))).otherwise(float("inf"))
     scored = stored(weighed.select("doc_id", "weight", score.alias("score"), ((F.col("weight") >= level) | (F.col("grams") == 0)).alias("reaches")))
-    k = scored.where("reaches").count()
+    k = scored.where("reaches").count() if keep is None else keep
     return scored.select("doc_id", "weight", (F.col("score") >= kth_highest(scored, "score", k)).alias("kept"))
 
 
