@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from recordkit.llm.components import connected_components
 from recordkit.llm.shingles import mix, shingle_set, words_of
-from recordkit.llm.storage import stored
+from recordkit.llm.storage import small_side, stored
 
 # 38 bands of 5 minima: a pair of similarity 0.75 shares no band with a chance of 3 in 100,000.
 BANDS, ROWS = 38, 5
@@ -143,16 +143,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     document. A row without an id links with nothing: its component is null and it is kept. An empty
     table gives an empty result.
 
-    Equal texts are merged first. Within a band's bucket every document is compared with a few hubs,
+    Repeated rows and equal texts are merged first. Within a band's bucket every document is compared with a few hubs,
     which ties large groups of copies together in one pass. Only documents that remain apart from the
     group of the bucket's first hub are then compared with the rest of the bucket, by signature and
     inside the join, so the pairs within a group are never listed.
     """
     rows = stored(signatures(docs, width))
     classes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id")))
-    texts = stored(
-        rows.join(classes, (rows.digest == classes.digest) & (rows.doc_id == classes.id)).select("id", "n_shingles", "signature", "bands")
-    )
+    first_rows = rows.join(classes.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"], "left_semi").dropDuplicates(["digest", "doc_id"])
+    texts = stored(first_rows.select(F.col("doc_id").alias("id"), "n_shingles", "signature", "bands"))
+    docs = _without_repeats(docs, rows)
     keys = texts.select("id", F.explode("bands").alias("key"))
     hubs = F.array(F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(1, HUBS)])
     buckets = keys.groupBy("key").agg(F.array_distinct(hubs).alias("hubs"), F.count("*").alias("members")).where("members > 1")
@@ -188,6 +188,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
     )
 
 
+def _without_repeats(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents, each text once per id; only texts of ids with repeated rows are shuffled."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    repeated = stored(rows.where("digest is not null and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    once = docs.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return stored(docs.join(small_side(repeated), "doc_id", "left_anti").union(once))
+
+
 def _possible(threshold: float, a: str, b: str) -> Column:
     """Whether a pair is small or its packed signatures do not rule the threshold out; ``a`` and ``b`` end its columns' names."""
     small = F.least(f"n_shingles{a}", f"n_shingles{b}") < FEWEST

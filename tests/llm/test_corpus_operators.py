@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordkit.llm.licenses import CUES, TEMPLATES, license_statements
+from recordkit.llm.licenses import CUES, TEMPLATES, LicenseMatcher, license_statements
 from recordkit.llm.mixing import mix_sources, source_targets
 from recordkit.llm.queries import document_fingerprints
 from recordkit.llm.resampling import decision_level, kth_highest, resample_by_quality
@@ -64,6 +64,12 @@ def test_mixture_of_odd_rows(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_wordless_documents_keep_the_limit(spark):
+    rows = [(i, "" if i % 2 else "w w", "small", "x") for i in range(200)] + [(i, "w " * 50, "large", "x") for i in range(200, 300)]
+    mixed = mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 5), max_repeats=3)
+    assert mixed.agg(F.max("times")).first()[0] == 3
+
+
 # --- sharding
 
 
@@ -92,6 +98,25 @@ def test_shards_are_equal_and_gapless(spark):
     assert uniform_shards(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_shards_of_many_partitions_are_sorted_in_parts(spark):
+    rows = [(i, "same", None, "x") for i in range(2000)]
+    sharded = uniform_shards(spark.createDataFrame(rows, DOCS).withColumn("shard", F.lit("old")).repartition(150), shards=2)
+    found = sharded.collect()
+    slots = {s: sorted(r.slot for r in found if r.shard == s) for s in range(2)}
+    assert slots == {0: list(range(1000)), 1: list(range(1000))}
+    # Neighbours come from anywhere: the order is not that of the input.
+    order = [r.doc_id for r in sorted(found, key=lambda r: (r.shard, r.slot))]
+    assert abs(np.corrcoef(order, range(2000))[0, 1]) < 0.1
+
+
+def test_every_place_is_equally_likely(spark):
+    table = spark.createDataFrame([(i,) for i in range(6)], "n int").coalesce(1)
+    placed = Counter()
+    for seed in range(12):
+        placed.update((r.n, r.shard) for r in uniform_shards(table, shards=2, seed=seed).collect())
+    assert all(2 <= placed[n, shard] <= 10 for n in range(6) for shard in range(2))
+
+
 # --- fingerprints
 
 
@@ -210,6 +235,42 @@ def test_licence_names_are_told_apart(spark):
     assert sorted(found) == [(i, name) for i, name in enumerate(texts.values()) if name]
 
 
+def test_licence_that_saves_most_bytes_wins(spark):
+    # Both notices name the same thing and allow changes; only the wording around the name tells them apart.
+    templates = [
+        ("Red-1.0", "Everyone may copy and share this work freely under the {Colour License} as long as credit is given"),
+        ("Blue-1.0", "Nobody shall sell or rent these files to others under the {Colour License} unless a fee is paid"),
+    ]
+    rows = [(1, f"Intro. {templates[0][1]}.", None, "x"), (2, f"Intro. {templates[1][1]}.", None, "x")]
+    docs = spark.createDataFrame([(i, re.sub("[{}]", "", text), *rest) for i, text, *rest in rows], DOCS)
+    found = license_statements(docs, templates, most_changed=1.0).collect()
+    assert {r.doc_id: r.license for r in found} == {1: "Red-1.0", 2: "Blue-1.0"}
+    ranked = LicenseMatcher(templates, CUES, 1.0).rank("nobody shall sell or rent these files to others")
+    assert [licence.name for *_, licence in ranked] == ["Blue-1.0", "Red-1.0"] and ranked[0][0] > ranked[1][0]
+
+
+def test_short_and_negated_licence_statements(spark):
+    texts = {
+        "License: MIT": "MIT",
+        "License: Apache-2.0": "Apache-2.0",
+        "a driving license mit photo": None,
+        "This is not licensed under the MIT License.": None,
+        "It isn't released under the MIT License.": None,
+        "This is not a toy. Released under the MIT License.": "MIT",
+    }
+    rows = [(i, text, None, "x") for i, text in enumerate(texts)]
+    found = [(r.doc_id, r.license) for r in license_statements(spark.createDataFrame(rows, DOCS)).collect()]
+    assert sorted(found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
+def test_licences_in_long_repeated_and_no_texts(spark):
+    notice, long = "Released under the MIT License.", "plain words " * 200_000
+    rows = [(1, f"{long}{notice} {long}", None, "x"), (2, notice, None, "x"), (2, notice, None, "x"), (3, "license " * 20_000 + notice, None, "x")]
+    found = license_statements(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "MIT"), (2, "MIT"), (3, "MIT")]
+    assert license_statements(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_every_licence_name_has_a_cue():
     assert all(re.search(CUES, re.search("{(.*?)}", text)[1]) for _, text in TEMPLATES)
 
@@ -231,6 +292,25 @@ def test_quality_on_held_out_documents(spark):
     assert resample_by_quality(spark.createDataFrame([], DOCS), labels).count() == 0
 
 
+def test_samples_follow_the_weights(spark):
+    rng = random.Random(9)
+    words = ["river", "hills", "green", "today", "BUY!!", "$$$", "CLICK", "w1n"]
+    rows = [(i, " ".join(rng.choices(words, weights=[i + 1] * 4 + [12 - i] * 4, k=80)), None, "x") for i in range(12)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    labels = spark.createDataFrame([(i, int(i > 5)) for i in range(12)], "doc_id long, quality int")
+    samples = [{r.doc_id: r for r in resample_by_quality(docs, labels, keep=4, temperature=0.3, seed=seed).collect()} for seed in range(15)]
+    assert all(sum(r.kept for r in sample.values()) == 4 for sample in samples)
+    assert len({frozenset(i for i, r in sample.items() if r.kept) for sample in samples}) > 5
+
+    # Brute force: draw four one after the other, each in proportion to exp(weight / temperature).
+    chances = np.exp(np.array([samples[0][i].weight for i in range(12)]) / 0.3)
+    draws = np.random.default_rng(1)
+    drawn = Counter(i for _ in range(4000) for i in draws.choice(12, 4, replace=False, p=chances / chances.sum()))
+    for i in range(12):
+        want = drawn[i] / 4000
+        assert abs(np.mean([sample[i].kept for sample in samples]) - want) < 4 * np.sqrt(want * (1 - want) / 15) + 0.02
+
+
 def test_kth_highest(spark):
     values = [float(i * 37 % 101) for i in range(500)] + [float("inf")]
     table = spark.createDataFrame([(v,) for v in values], "v double")

@@ -155,3 +155,12 @@ def test_odd_vectors(spark):
     assert found.pop(2) == (1, 1, False) and found.pop(1) == (1, 1, True) and found.pop(None) == (0, None, True)
     assert all(v == (0, i, True) for i, v in found.items())
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_many_repeated_rows_count_once(spark):
+    words = [f"w{i}" for i in range(200)]
+    near, far = " ".join(words), " ".join([*words[:198], "x", "y"])
+    rows = [(1, near), (2, far)] * 1000 + [(3, "something else entirely in six words")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    counts = {tuple(r)[:-1]: r["count"] for r in found.groupBy("doc_id", "component_id", "kept").count().collect()}
+    assert counts == {(1, 1, True): 1000, (2, 1, False): 1000, (3, 3, True): 1}
