@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task groups at a time when whole rows are compared.
+GROUPED_ROWS = 250_000
+# Up to this many parts a shuffle is written straight to files; above it, tasks first gather their rows in memory.
+DIRECT_PARTS = 200
+
 
 def ranked_counts(df: DataFrame, column: str, k: int, count_name: str = "row_count",
                   drop_null: bool = True) -> DataFrame:
@@ -36,6 +41,24 @@ def counts_with_distinct(df: DataFrame, group: Sequence[str], id_col: str, count
     )
 
 
+def grouping_parts(rows: int, part_rows: int = GROUPED_ROWS) -> int:
+    """Parts for ``rows`` rows: ``part_rows`` rows in each, four times as many once that takes over 200 parts."""
+    return max(1, min(-(-rows // part_rows), DIRECT_PARTS), -(-rows // (4 * part_rows)))
+
+
+def count_copies(df: DataFrame, count_name: str = "copies", part_rows: int = GROUPED_ROWS) -> DataFrame:
+    """One row per distinct row (null equals null) with the number of rows equal to it.
+
+    Most rows differ, so grouping them where they are read would hold a whole input split in memory
+    and save little. Rows are first dealt by their values into parts whose number follows the row
+    count (read from the file footers of a Parquet table), then grouped within each part: a task's
+    memory stays the same as the table grows. All copies of a row meet in one part, as one entry.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    dealt = df.repartition(grouping_parts(df.count(), part_rows), *columns)
+    return dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order`` with their 1-based rank.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordkit.functions import SCIENTIFIC_NUMBER, lenient_number, lenient_timestamp, strip_ws
-from recordkit.operators.aggregate import counts_with_distinct, ranked_counts
+from recordkit.operators.aggregate import count_copies, counts_with_distinct, ranked_counts
 from recordkit.operators.clean import COMPLAINT_REQUIRED, clean_complaints
 from recordkit.operators.model import majority_label_model
 from recordkit.operators.profile import distinct_surplus, min_max, missing_share, profile_columns, profile_shape
@@ -260,13 +260,8 @@ def export_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct raw row (null equals null) with its number of copies.
-
-    A grouped count on all columns: map-side partial counts collapse double deliveries before the
-    shuffle, and grouping treats null keys as equal.
-    """
-    raw = _raw(spark, data_dir)
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct raw row (null equals null) with its number of copies."""
+    return count_copies(_raw(spark, data_dir))
 
 
 def distinct_ids_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

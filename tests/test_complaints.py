@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from recordkit.operators.aggregate import count_copies, grouping_parts
 from recordkit.plans import complaints
 from recordkit.sources import MissingColumnsError, TableStore
 
@@ -80,3 +81,29 @@ def test_profiles_against_python(spark, odd):
         assert prof[("clean", c)][2] <= prof[("raw", c)][2]
     assert prof[("clean", "month_number")][1] == "double"
     assert prof[("clean", "record_create_date")][1] == "timestamp_ntz"
+
+
+def test_copies_are_counted_in_parts_that_follow_the_row_count(spark):
+    rows = spark.range(1000).selectExpr("if(id % 10 = 0, null, cast(id as string)) AS a", "'x ' AS b").coalesce(1)
+    found = count_copies(rows.union(rows), part_rows=100)
+    # Rows are dealt before any is grouped, so no task groups all that it reads.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+    parts = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 20 and max(r["count"] for r in parts) < 100
+    got = {(r.a, r.b): r.copies for r in found.collect()}
+    assert got == {(None, "x "): 200} | {(str(i), "x "): 2 for i in range(1000) if i % 10}
+
+
+def test_parts_for_grouping_stay_bounded():
+    assert [grouping_parts(n, 100) for n in (0, 1, 100, 101, 20_000, 60_000, 80_000, 400_000)] == [1, 1, 1, 2, 200, 200, 200, 1000]
+
+
+def test_dedupe_deals_rows_before_grouping(spark, tmp_path):
+    # Made-up deliveries: ids 0 to 4 twice, 5 to 9 once, one text with an outer space.
+    rows = spark.range(15).selectExpr("cast(id % 10 as string) AS full_complaint_id", "if(id = 9, 'EAST ', 'EAST') AS county")
+    rows.write.parquet(str(tmp_path / "complaint_records.parquet"))
+    found = complaints.dedupe_exact(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(tuple, found.collect())) == [(str(i), "EAST " if i == 9 else "EAST", 2 if i < 5 else 1) for i in range(10)]
