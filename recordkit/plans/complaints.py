@@ -253,9 +253,9 @@ def id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the cleaned table as JSON lines (null members kept) and read it back typed."""
+    """Write the cleaned table as gzipped JSON lines (null members kept) and read it back typed."""
     cleaned = clean_complaints(_raw(spark, data_dir))
-    path = write_jsonl(cleaned, f"{work_dir or shared_work_dir(spark, 'complaints-export')}/jsonl")
+    path = write_jsonl(cleaned, f"{work_dir or shared_work_dir(spark, 'complaints-export')}/jsonl", "gzip")
     return read_jsonl_export(spark, path, cleaned.schema)
 
 

@@ -193,9 +193,9 @@ def export_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def export_jsonl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write all cleaned records as JSON lines (null members kept); return each record's id and line."""
+    """Write all cleaned records as gzipped JSON lines (null members kept); return each record's id and line."""
     table, root = _stored(spark, data_dir, work_dir)
-    path = write_jsonl(table, f"{root}/export-jsonl")
+    path = write_jsonl(table, f"{root}/export-jsonl", "gzip")
     lines = read_jsonl_export(spark, path)
     return lines.select(F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"))
 

@@ -21,6 +21,9 @@ CSV_WRITE_OPTIONS = {
 # Timestamps as 'yyyy-MM-ddTHH:mm:ss', with fractional seconds only when present.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+# Most rows in one compressed JSON-lines file.
+COMPRESSED_FILE_ROWS = 1_000_000
+
 
 def csv_record(*columns: Column) -> Column:
     """One CSV record: fields are quoted only where needed, null and empty text are both nothing."""
@@ -63,11 +66,17 @@ def _iso_text(df: DataFrame) -> DataFrame:
     )
 
 
-def write_jsonl(df: DataFrame, path: str) -> str:
-    """Write one JSON object per line, keeping null members, to a new folder ``path``."""
+def write_jsonl(df: DataFrame, path: str, compression: str = "none") -> str:
+    """Write one JSON object per line, keeping null members, to a new folder ``path``.
+
+    Every line repeats all member names, so a whole table's files shrink many times with ``gzip``.
+    A compressed file is read by one task; long ones are split by rows, to be read side by side.
+    """
     (
         _iso_text(df).write.mode("errorifexists")
         .option("ignoreNullFields", "false")
+        .option("compression", compression)
+        .option("maxRecordsPerFile", 0 if compression == "none" else COMPRESSED_FILE_ROWS)
         .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .json(path)
